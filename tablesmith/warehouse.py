@@ -24,11 +24,13 @@ import contextlib
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tablesmith.operators import incremental as inc
 from tablesmith.operators import schema as sch
+from tablesmith.operators import snapshot as scd
 
 STRATEGIES = ("merge", "delete+insert", "insert_overwrite", "append")
 STAGE_SUFFIX = "__ts_stage"
@@ -405,6 +407,39 @@ class Warehouse:
         return self.read(name)
 
 
+    # -- snapshot --------------------------------------------------------------------------
+
+    def snapshot(
+        self,
+        name: str,
+        source: DataFrame,
+        strategy: scd.Strategy,
+        now=None,
+        hard_deletes: bool = False,
+        properties: dict[str, str] | None = None,
+    ) -> DataFrame:
+        """Apply one run of ``source`` to the history table ``name``.
+
+        The first run creates the history; later runs compute the change set against the
+        open versions, apply it and publish the whole history in one swap, so a stopped run
+        leaves the previous history. The change set is persisted because both the closing
+        and the inserting side of the apply read it.
+        """
+        self.recover(name)
+        kind = self.kind(name)
+        if kind == "view":
+            raise scd.SnapshotError(f"{name} is a view, not a history table")
+        if kind is None:
+            return self.table(name, scd.initial(source, strategy, now), properties=properties)
+        history = self.read(name)
+        change_set = scd.changes(history, source, strategy, now, hard_deletes)
+        change_set = change_set.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self.table(name, scd.apply(history, change_set), properties=properties)
+        finally:
+            change_set.unpersist()
+
+
 @contextlib.contextmanager
 def _session_setting(spark: SparkSession, key: str, value: str):
     old = spark.conf.get(key, None)
