@@ -126,7 +126,8 @@ class Warehouse:
         return list(self._parts[name])
 
     def applied(self, name: str) -> set[int]:
-        """Batch numbers recorded as applied with the stored table."""
+        """Batch numbers recorded as applied with the stored table (after any repair)."""
+        self.recover(name)
         if self.kind(name) != "table":
             return set()
         return decode_applied(self.properties(name).get(APPLIED_PROPERTY))
