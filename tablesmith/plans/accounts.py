@@ -345,3 +345,55 @@ SELECT {_PAYLOAD}, {_HASH.format(t='updated_at')} AS scd_id, updated_at AS scd_u
        lead(updated_at) OVER (PARTITION BY account_no ORDER BY run_no) AS scd_valid_to
 FROM v
 """
+
+CURRENT_ACCOUNTS_SQL = f"""
+SELECT account_no, account_name, tier, credit_limit, status, region_code, scd_valid_from
+FROM ({CHECK_HARD_DELETES_HISTORY_SQL}) WHERE scd_valid_to IS NULL
+"""
+
+ACCOUNT_CHANGE_COUNTS_SQL = f"""
+WITH h AS ({CHECK_HARD_DELETES_HISTORY_SQL}),
+r AS (SELECT run_no, min(run_at) AS run_at FROM account_extracts GROUP BY run_no)
+SELECT r.run_no, r.run_at,
+  (SELECT count(*) FROM h WHERE h.scd_valid_from = r.run_at) AS opened,
+  (SELECT count(*) FROM h WHERE h.scd_valid_to = r.run_at) AS closed,
+  (SELECT count(*) FROM (SELECT account_no, min(scd_valid_from) AS f FROM h GROUP BY account_no)
+     WHERE f = r.run_at) AS new_accounts,
+  (SELECT count(*) FROM h c WHERE c.scd_valid_to = r.run_at AND NOT EXISTS
+     (SELECT 1 FROM h o WHERE o.account_no = c.account_no AND o.scd_valid_from = r.run_at))
+     AS deleted
+FROM r
+"""
+
+TIER_AS_OF_SQL = f"""
+WITH h AS ({TIMESTAMP_HISTORY_SQL}),
+o AS (SELECT DISTINCT c.order_no, c.account_no, c.order_date FROM order_headers c
+      JOIN (SELECT order_no, max(batch_no) AS b FROM order_headers GROUP BY order_no) m
+        ON c.order_no = m.order_no AND c.batch_no = m.b)
+SELECT o.order_no, o.account_no, o.order_date, h.tier, h.scd_id
+FROM o LEFT JOIN h ON h.account_no = o.account_no
+  AND h.scd_valid_from <= CAST(o.order_date AS TIMESTAMP)
+  AND (h.scd_valid_to IS NULL OR CAST(o.order_date AS TIMESTAMP) < h.scd_valid_to)
+"""
+
+VERSION_HASH_SQL = f"""
+SELECT DISTINCT account_no, updated_at, {_HASH.format(t='updated_at')} AS version_id
+FROM account_extracts
+"""
+
+HISTORY_INTEGRITY_TESTS_SQL = f"""
+WITH h AS ({CHECK_HARD_DELETES_HISTORY_SQL}),
+f AS (
+  SELECT 'one_open_version' AS test_name, (SELECT count(*) FROM (SELECT account_no FROM h
+      WHERE scd_valid_to IS NULL GROUP BY account_no HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'no_overlap', (SELECT count(*) FROM h a JOIN h b
+      ON a.account_no = b.account_no AND a.scd_id < b.scd_id
+      AND a.scd_valid_from < coalesce(b.scd_valid_to, TIMESTAMP '9999-12-31')
+      AND b.scd_valid_from < coalesce(a.scd_valid_to, TIMESTAMP '9999-12-31'))
+  UNION ALL SELECT 'positive_interval', (SELECT count(*) FROM h
+      WHERE scd_valid_to IS NOT NULL AND scd_valid_to <= scd_valid_from)
+  UNION ALL SELECT 'unique_scd_id', (SELECT count(*) FROM (SELECT scd_id FROM h
+      GROUP BY scd_id HAVING count(*) > 1)))
+SELECT test_name, failures, CASE WHEN failures > 0 THEN 1 END AS should_warn,
+       CASE WHEN failures > 0 THEN 1 END AS should_error FROM f
+"""

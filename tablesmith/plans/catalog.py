@@ -164,3 +164,35 @@ def table_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def table_profile_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row and NULL counts plus an estimated distinct count per column."""
     return profile_tables({n: read_table(spark, sf_dir, n) for n in PROFILED}, distinct=True)
+
+
+# -- reference SQL (DuckDB dialect) ----------------------------------------------------
+
+CATALOG_REPORT_SQL = """
+SELECT trim(t.table_schema) AS table_schema, trim(t.table_name) AS table_name,
+       CASE WHEN t.table_type LIKE '%TABLE%' THEN 'table' ELSE 'view' END AS table_type,
+       t.table_text AS table_comment, t.table_owner, t.column_count, t.system_table_name,
+       t.file_type, t.last_altered, lower(trim(c.column_name)) AS column_name,
+       c.ordinal_position AS column_index, c.data_type AS column_type,
+       CAST(NULL AS VARCHAR) AS column_comment, trim(c.system_column_name) AS system_column_name
+FROM sys_tables t JOIN sys_columns c
+  ON t.table_schema = c.table_schema AND t.table_name = c.table_name
+WHERE t.table_type LIKE '%TABLE%' OR t.table_type = 'VIEW'
+"""
+
+CATALOG_TESTS_SQL = """
+WITH n AS (SELECT table_schema, table_name, count(*) AS n, min(ordinal_position) AS lo,
+                  max(ordinal_position) AS hi, count(DISTINCT ordinal_position) AS nd
+           FROM sys_columns GROUP BY table_schema, table_name),
+f AS (
+  SELECT 'column_count_matches' AS test_name, (SELECT count(*) FROM sys_tables t LEFT JOIN n
+      USING (table_schema, table_name) WHERE t.column_count <> coalesce(n.n, 0)) AS failures
+  UNION ALL SELECT 'orphan_columns', (SELECT count(*) FROM sys_columns c WHERE NOT EXISTS
+      (SELECT 1 FROM sys_tables t WHERE t.table_schema = c.table_schema
+       AND t.table_name = c.table_name))
+  UNION ALL SELECT 'dense_positions', (SELECT count(*) FROM n WHERE lo <> 1 OR hi <> n OR nd <> n)
+  UNION ALL SELECT 'unique_column_name', (SELECT count(*) FROM (SELECT 1 FROM sys_columns
+      GROUP BY table_schema, table_name, column_name HAVING count(*) > 1)))
+SELECT test_name, failures, CASE WHEN failures > 0 THEN 1 END AS should_warn,
+       CASE WHEN failures > 10 THEN 1 END AS should_error FROM f
+"""

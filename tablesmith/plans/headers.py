@@ -381,3 +381,169 @@ def batch_load_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.coalesce(F.col("line_rows"), F.lit(0)).cast("bigint").alias("line_rows"),
         )
     )
+
+
+# -- reference SQL (DuckDB dialect) ----------------------------------------------------
+
+_LAST = "(SELECT max(batch_no) FROM order_headers)"
+_HEADER_COLS = ("batch_no, extracted_at, order_no, account_no, order_date, status, currency, "
+                "order_total, warehouse, ship_to_name, changed_at, changed_by")
+
+# Current headers after every batch but the last, and the last batch without repeats.
+BEFORE_LAST_SQL = f"""
+SELECT DISTINCT h.* FROM order_headers h
+JOIN (SELECT order_no, max(batch_no) AS top_batch FROM order_headers
+      WHERE batch_no < {_LAST} GROUP BY order_no) m
+  ON h.order_no = m.order_no AND h.batch_no = m.top_batch
+"""
+LAST_BATCH_SQL = f"SELECT DISTINCT * FROM order_headers WHERE batch_no = {_LAST}"
+
+MERGE_UPDATE_COLUMNS_SQL = f"""
+WITH t AS ({BEFORE_LAST_SQL}), s AS ({LAST_BATCH_SQL})
+SELECT t.batch_no, t.extracted_at, t.order_no, t.account_no, t.order_date, s.status,
+       t.currency, t.order_total, t.warehouse, t.ship_to_name, s.changed_at, s.changed_by
+FROM t JOIN s ON t.order_no = s.order_no
+UNION ALL SELECT t.* FROM t WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.order_no = t.order_no)
+UNION ALL SELECT s.* FROM s WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.order_no = s.order_no)
+"""
+
+MERGE_PREDICATES_SQL = f"""
+WITH t AS ({BEFORE_LAST_SQL}), s AS ({LAST_BATCH_SQL})
+SELECT s.* FROM t JOIN s ON t.order_no = s.order_no AND s.changed_at > t.changed_at
+UNION ALL SELECT t.* FROM t WHERE NOT EXISTS
+  (SELECT 1 FROM s WHERE s.order_no = t.order_no AND s.changed_at > t.changed_at)
+UNION ALL SELECT s.* FROM s WHERE NOT EXISTS
+  (SELECT 1 FROM t WHERE t.order_no = s.order_no AND s.changed_at > t.changed_at)
+"""
+
+MERGE_APPEND_SQL = f"""
+SELECT * FROM ({BEFORE_LAST_SQL})
+UNION ALL SELECT * FROM order_headers WHERE batch_no = {_LAST}
+"""
+
+INSERT_APPEND_SQL = "SELECT * FROM order_headers"
+
+ALTER_COLUMN_TYPE_SQL = f"""
+SELECT batch_no, extracted_at, order_no, CAST(account_no AS VARCHAR) AS account_no, order_date,
+       status, currency, order_total, warehouse, ship_to_name, changed_at, changed_by
+FROM ({CURRENT_HEADERS_SQL})
+"""
+
+STRING_AFFIX_SQL = f"""
+SELECT order_no, 'ACC-' || CAST(account_no AS VARCHAR) AS account_label
+FROM ({CURRENT_HEADERS_SQL})
+"""
+
+TIMESTAMP_SHIFT_SQL = """
+SELECT DISTINCT order_no, batch_no, changed_at, changed_at - INTERVAL 3 HOUR AS shifted_at
+FROM order_headers
+"""
+
+_ACCEPTED = "('OPEN', 'PICK', 'SHIP', 'INVC', 'CANC')"
+
+DATA_TEST_WHERE_SQL = f"""
+WITH f AS (SELECT count(*) AS failures FROM ({CURRENT_HEADERS_SQL}) c
+           WHERE currency = 'EUR' AND status NOT IN {_ACCEPTED})
+SELECT failures, CASE WHEN failures > 0 THEN 1 END AS should_warn,
+       CASE WHEN failures > 2 THEN 1 END AS should_error FROM f
+"""
+
+DATA_TEST_LIMIT_SQL = f"""
+WITH f AS (SELECT least(10, count(*)) AS failures FROM ({CURRENT_HEADERS_SQL}) c
+           WHERE status NOT IN {_ACCEPTED})
+SELECT failures, CASE WHEN failures > 0 THEN 1 END AS should_warn,
+       CASE WHEN failures > 2 THEN 1 END AS should_error FROM f
+"""
+
+DATA_TEST_FAIL_CALC_SQL = f"""
+WITH f AS (SELECT CAST(sum(order_total) AS DECIMAL(23,2)) AS failures
+           FROM ({CURRENT_HEADERS_SQL}) c WHERE order_total > 5000)
+SELECT failures, CASE WHEN failures > 0 THEN 1 END AS should_warn,
+       CASE WHEN failures > 1000000 THEN 1 END AS should_error FROM f
+"""
+
+ORDER_DATA_TESTS_SQL = f"""
+WITH c AS ({CURRENT_HEADERS_SQL}),
+f AS (
+  SELECT 'unique_order_no' AS test_name,
+         (SELECT count(*) FROM (SELECT order_no FROM c GROUP BY order_no HAVING count(*) > 1))
+         AS failures
+  UNION ALL SELECT 'not_null_account_no', (SELECT count(*) FROM c WHERE account_no IS NULL)
+  UNION ALL SELECT 'accepted_status', (SELECT count(*) FROM c WHERE status NOT IN {_ACCEPTED})
+  UNION ALL SELECT 'account_exists', (SELECT count(*) FROM c WHERE account_no IS NOT NULL
+      AND account_no NOT IN (SELECT account_no FROM account_extracts))
+  UNION ALL SELECT 'not_null_order_total', (SELECT count(*) FROM c WHERE order_total IS NULL))
+SELECT test_name, failures, CASE WHEN failures > 0 THEN 1 END AS should_warn,
+       CASE WHEN failures > 100 THEN 1 END AS should_error FROM f
+"""
+
+_A = f"SELECT order_no, account_no, status, order_total, changed_at FROM ({CURRENT_HEADERS_SQL})"
+_B = "SELECT order_no, account_no, status, order_total, changed_at FROM header_mirror"
+
+MIRROR_RECONCILE_SQL = f"""
+SELECT (SELECT count(*) FROM ({_A})) - (SELECT count(*) FROM ({_B})) AS row_count_difference,
+       (SELECT count(*) FROM (({_A}) EXCEPT ({_B})))
+     + (SELECT count(*) FROM (({_B}) EXCEPT ({_A}))) AS num_mismatched
+"""
+
+MIRROR_RECONCILE_COLUMNS_SQL = f"""
+WITH a AS (SELECT order_no, status FROM ({CURRENT_HEADERS_SQL})),
+     b AS (SELECT order_no, status FROM header_mirror)
+SELECT (SELECT count(*) FROM a) - (SELECT count(*) FROM b) AS row_count_difference,
+       (SELECT count(*) FROM (SELECT * FROM a EXCEPT SELECT * FROM b))
+     + (SELECT count(*) FROM (SELECT * FROM b EXCEPT SELECT * FROM a)) AS num_mismatched
+"""
+
+MIRROR_RECONCILE_MULTISET_SQL = f"""
+SELECT (SELECT count(*) FROM ({_A})) - (SELECT count(*) FROM ({_B})) AS row_count_difference,
+       (SELECT count(*) FROM (({_A}) EXCEPT ALL ({_B})))
+     + (SELECT count(*) FROM (({_B}) EXCEPT ALL ({_A}))) AS num_mismatched
+"""
+
+MIRROR_MISMATCH_ROWS_SQL = f"""
+SELECT 'a_only' AS side, * FROM (({_A}) EXCEPT ({_B}))
+UNION ALL SELECT 'b_only' AS side, * FROM (({_B}) EXCEPT ({_A}))
+"""
+
+MERGE_VS_REBUILD_DIFF_SQL = f"""
+SELECT CAST((SELECT count(*) FROM ({CURRENT_HEADERS_SQL})) - (SELECT count(*) FROM
+       ({CURRENT_HEADERS_SQL})) AS BIGINT) AS row_count_difference,
+       (SELECT count(*) FROM (({CURRENT_HEADERS_SQL}) EXCEPT ({CURRENT_HEADERS_SQL})))
+       AS num_mismatched
+"""
+
+ACCOUNT_SUMMARY_SQL = f"""
+SELECT account_no, count(*) AS orders,
+       count(*) FILTER (WHERE upper(trim(status)) IN ('OPEN', 'PICK', 'SHIP')) AS open_orders,
+       CAST(sum(order_total) AS DECIMAL(23,2)) AS total_amount,
+       max(changed_at) AS last_changed_at
+FROM ({CURRENT_HEADERS_SQL}) GROUP BY account_no
+"""
+
+OPEN_ORDERS_SQL = f"""
+SELECT order_no, account_no, upper(trim(status)) AS status_code, order_total, changed_at
+FROM ({CURRENT_HEADERS_SQL}) WHERE upper(trim(status)) IN ('OPEN', 'PICK', 'SHIP')
+"""
+
+BATCH_LOAD_AUDIT_SQL = """
+WITH img AS (SELECT order_no, batch_no, max(changed_at) AS changed_at
+             FROM order_headers GROUP BY order_no, batch_no),
+flag AS (
+  SELECT batch_no,
+         count(*) OVER (PARTITION BY order_no ORDER BY batch_no
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier,
+         changed_at < max(changed_at) OVER (PARTITION BY order_no ORDER BY batch_no
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS late
+  FROM img),
+per AS (SELECT batch_no, count(*) FILTER (WHERE earlier = 0) AS new_orders,
+               count(*) FILTER (WHERE earlier > 0) AS changed_orders,
+               count(*) FILTER (WHERE late) AS late_images FROM flag GROUP BY batch_no),
+b AS (SELECT batch_no, min(extracted_at) AS extracted_at, count(*) AS header_rows
+      FROM order_headers GROUP BY batch_no),
+d AS (SELECT batch_no, count(*) AS distinct_rows
+      FROM (SELECT DISTINCT * FROM order_headers) GROUP BY batch_no),
+l AS (SELECT batch_no, count(*) AS line_rows FROM order_lines GROUP BY batch_no)
+SELECT b.batch_no, b.extracted_at, b.header_rows, b.header_rows - d.distinct_rows AS repeated_rows,
+       per.new_orders, per.changed_orders, per.late_images, coalesce(l.line_rows, 0) AS line_rows
+FROM b JOIN d USING (batch_no) JOIN per USING (batch_no) LEFT JOIN l USING (batch_no)
+"""
