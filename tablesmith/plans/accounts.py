@@ -52,20 +52,23 @@ def build_history(
     strategy: scd.Strategy,
     hard_deletes: bool = False,
     upto: int | None = None,
-    resume: bool = True,
+    reapply_last: bool = False,
     sources=None,
 ) -> DataFrame:
     """Apply every extract run in run order to the history ``name``; ``now`` = run_at.
 
-    Each published run is recorded with the history. With ``resume`` a run already recorded
-    is skipped; otherwise it is applied again, which adds and closes nothing. ``sources``
-    may map a run number to its source rows when a run's columns differ from the table's.
+    Each published run is recorded with the history, and a recorded run is skipped. With
+    ``reapply_last`` the most recent recorded run is applied once more, as a restart that
+    cannot tell whether its last run finished would do; that adds and closes nothing.
+    ``sources`` may map a run number to its source rows when a run's columns differ from
+    the table's.
     """
     applied = wh.applied(name)
+    again = max(applied) if (reapply_last and applied) else None
     for run_no, run_at in runs(extracts):
         if upto is not None and run_no > upto:
             break
-        if resume and run_no in applied:
+        if run_no in applied and run_no != again:
             continue
         source = sources(run_no) if sources is not None else run_source(extracts, run_no)
         wh.snapshot(
@@ -397,3 +400,24 @@ f AS (
 SELECT test_name, failures, CASE WHEN failures > 0 THEN 1 END AS should_warn,
        CASE WHEN failures > 0 THEN 1 END AS should_error FROM f
 """
+
+# Every-column history with a column that appears at the run that first fills it: that run
+# opens a new version for every account already present; other runs compare every column.
+CHECK_ALL_HISTORY_SQL = f"""
+WITH src AS (SELECT DISTINCT * FROM account_extracts),
+ff AS (SELECT min(run_no) AS first_fill FROM account_extracts WHERE segment IS NOT NULL),
+seq AS (
+  SELECT *, lag(run_no) OVER w AS p_run,
+         lag(ROW(account_name, tier, credit_limit, status, region_code, email, remarks,
+                 updated_at, segment)) OVER w AS p_row
+  FROM src WINDOW w AS (PARTITION BY account_no ORDER BY run_no)),
+v AS (
+  SELECT * FROM seq
+  WHERE p_run IS NULL OR run_no = (SELECT first_fill FROM ff)
+     OR ROW(account_name, tier, credit_limit, status, region_code, email, remarks, updated_at,
+            segment) IS DISTINCT FROM p_row)
+SELECT {_PAYLOAD}, {_HASH.format(t='run_at')} AS scd_id, run_at AS scd_updated_at,
+       run_at AS scd_valid_from,
+       lead(run_at) OVER (PARTITION BY account_no ORDER BY run_no) AS scd_valid_to
+FROM v
+"""
