@@ -142,8 +142,8 @@ def changes(
     open_v = history.where(F.col(SCD_VALID_TO).isNull()).select(
         *[F.col(k).alias(f"__ts_o_{k}") for k in keys],
         *[F.col(f"`{c}`").alias(f"__ts_o_{c}") for c in hist_cols if c not in keys],
-        F.col(SCD_ID).alias("__ts_o_id"),
-        F.col(SCD_VALID_FROM).alias("__ts_o_from"),
+        F.col(SCD_ID).alias("__ts_v_id"),
+        F.col(SCD_VALID_FROM).alias("__ts_v_from"),
     )
     src = source.withColumn("__ts_in_source", F.lit(True))
     cond = None
@@ -153,10 +153,10 @@ def changes(
     joined = src.join(open_v, cond, "full" if hard_deletes else "left")
 
     in_source = F.col("__ts_in_source").isNotNull()
-    has_open = F.col("__ts_o_id").isNotNull()
+    has_open = F.col("__ts_v_id").isNotNull()
     stamp = _stamp(strategy, now_c)
     if isinstance(strategy, Timestamp):
-        changed = stamp > F.col("__ts_o_from")
+        changed = stamp > F.col("__ts_v_from")
     else:
         if strategy.columns == "all":
             if new_cols:
@@ -167,7 +167,7 @@ def changes(
         else:
             changed = _any_differs(list(strategy.columns))
         changed = F.when(
-            changed & (stamp <= F.col("__ts_o_from")),
+            changed & (stamp <= F.col("__ts_v_from")),
             F.raise_error(F.lit("a change is not later than the version it closes")),
         ).otherwise(changed)
 
@@ -195,7 +195,7 @@ def changes(
         else:
             out.append(F.when(is_del, F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c))
     out += [
-        F.when(is_ins, _version_id(strategy, stamp)).otherwise(F.col("__ts_o_id")).alias(SCD_ID),
+        F.when(is_ins, _version_id(strategy, stamp)).otherwise(F.col("__ts_v_id")).alias(SCD_ID),
         change_time.alias(SCD_UPDATED_AT),
         change_time.alias(SCD_VALID_FROM),
         F.when(is_ins, F.lit(None).cast("timestamp_ntz")).otherwise(change_time).alias(SCD_VALID_TO),
