@@ -244,3 +244,39 @@ def apply(history: DataFrame, change_set: DataFrame) -> DataFrame:
     )
     merged = closed.unionByName(inserts, allowMissingColumns=True)
     return merged.select(*[F.col(f"`{c}`") for c in columns])
+
+
+def evolves(history: DataFrame, change_set: DataFrame) -> bool:
+    """True when applying ``change_set`` adds columns to the history or widens one."""
+    hist_payload = payload_columns(history)
+    src_payload = [c for c in change_set.columns if c not in SCD_COLUMNS and c != SCD_CHANGE_TYPE]
+    lowered = {c.lower() for c in hist_payload}
+    if any(c.lower() not in lowered for c in src_payload):
+        return True
+    return bool(widen_plan(history.select(*hist_payload).schema,
+                           change_set.select(*src_payload).schema))
+
+
+def apply_to_open(
+    open_versions: DataFrame, change_set: DataFrame, version_ids: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Split a run's effect on the open versions into ``(open, newly_closed)``.
+
+    ``open``: open versions the run leaves open plus its new versions (those whose id is
+    not in ``version_ids``, the ids of the whole history). ``newly_closed``: open versions
+    the run closes, with their ``scd_valid_to`` set. Closed history is not read, apart from
+    its version ids, so a run costs the open versions plus the batch.
+    """
+    columns = open_versions.columns
+    closes = change_set.where(F.col(SCD_CHANGE_TYPE).isin("update", "delete")).select(
+        F.col(SCD_ID).alias("__ts_close_id"), F.col(SCD_VALID_TO).alias("__ts_close_to"))
+    j = open_versions.join(closes, open_versions[SCD_ID] == closes["__ts_close_id"], "left")
+    kept = j.where(F.col("__ts_close_id").isNull()).select(*columns)
+    closed = j.where(F.col("__ts_close_id").isNotNull()).withColumn(
+        SCD_VALID_TO, F.col("__ts_close_to")).select(*columns)
+    inserts = (
+        change_set.where(F.col(SCD_CHANGE_TYPE) == "insert").drop(SCD_CHANGE_TYPE)
+        .join(version_ids.select(SCD_ID), SCD_ID, "left_anti")
+        .select(*[F.col(f"`{c}`") for c in columns])
+    )
+    return kept.unionByName(inserts), closed

@@ -156,4 +156,4 @@ def history_stream(
     _run(stream, checkpoint, handle)
     if wh.kind(buffer) == "table":
         apply_runs(wh.read(buffer), None)
-    return wh.read(name)
+    return wh.read_history(name)

@@ -21,6 +21,7 @@ a dynamic partition overwrite from the staging table.
 from __future__ import annotations
 
 import contextlib
+import datetime as _dt
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,11 @@ STRATEGIES = ("merge", "delete+insert", "insert_overwrite", "append")
 STAGE_SUFFIX = "__ts_stage"
 BACKUP_SUFFIX = "__ts_backup"
 APPLIED_PROPERTY = "tablesmith.applied"
+# Set while a run writes partitions in place, holding what it will record when done.
+PENDING_PROPERTY = "tablesmith.pending"
+# Storage partition of history tables: open versions, or the versions a run closed.
+HISTORY_PARTITION = "scd_partition"
+OPEN_PARTITION = "open"
 
 
 def sql_string(text: str) -> str:
@@ -132,6 +138,14 @@ class Warehouse:
             return set()
         return decode_applied(self.properties(name).get(APPLIED_PROPERTY))
 
+    def pending(self, name: str) -> set[int]:
+        """Batch numbers of a run that began writing in place and did not finish."""
+        if self.kind(name) != "table":
+            return set()
+        props = self.properties(name)
+        return decode_applied(props.get(PENDING_PROPERTY)) - decode_applied(
+            props.get(APPLIED_PROPERTY))
+
     def _step(self, step: str, name: str) -> None:
         if self.hook is not None:
             self.hook(step, name)
@@ -410,36 +424,111 @@ class Warehouse:
 
     # -- snapshot --------------------------------------------------------------------------
 
+    def read_history(self, name: str) -> DataFrame:
+        """The stored history without its storage partition column."""
+        df = self.read(name)
+        return df.drop(HISTORY_PARTITION) if HISTORY_PARTITION in df.columns else df
+
     def snapshot(
         self,
         name: str,
         source: DataFrame,
         strategy: scd.Strategy,
-        now=None,
+        now: _dt.datetime,
         hard_deletes: bool = False,
         properties: dict[str, str] | None = None,
     ) -> DataFrame:
-        """Apply one run of ``source`` to the history table ``name``.
-
-        The first run creates the history; later runs compute the change set against the
-        open versions, apply it and publish the whole history in one swap, so a stopped run
-        leaves the previous history. The change set is persisted because both the closing
-        and the inserting side of the apply read it.
+        """Apply one run of ``source`` to the history table ``name``; returns the history.
+
+        The history is stored partitioned by ``scd_partition``: ``open`` holds the open
+        versions, and each run that closes versions writes them to its own partition
+        ``closed_<run time>``. A run reads the open partition (pruned scan) and the version
+        ids, and rewrites only the open partition plus its new closed partition, so its cost
+        follows the open versions and the batch, not the length of the history.
+
+        Order of the writes: a staging table holds the run's new open and closed rows; the
+        run is marked pending; the closed partition is written, then the open partition;
+        then the run is recorded and the mark cleared. A pending run is applied again on
+        restart: its closed partition is rewritten with the same rows, and if it had
+        completed it adds and closes nothing.
+        A run that adds or widens columns rewrites the whole history once.
         """
         self.recover(name)
         kind = self.kind(name)
         if kind == "view":
             raise scd.SnapshotError(f"{name} is a view, not a history table")
         if kind is None:
-            return self.table(name, scd.initial(source, strategy, now), properties=properties)
-        history = self.read(name)
-        change_set = scd.changes(history, source, strategy, now, hard_deletes)
+            first = scd.initial(source, strategy, now).withColumn(
+                HISTORY_PARTITION, F.lit(OPEN_PARTITION))
+            self.table(name, first, partition_by=[HISTORY_PARTITION], properties=properties)
+            return self.read_history(name)
+        stored = self.read(name)
+        label = "closed_" + now.strftime("%Y%m%d%H%M%S%f")
+        if HISTORY_PARTITION not in stored.columns:
+            history = stored
+            open_versions = stored.where(F.col(scd.SCD_VALID_TO).isNull())
+        else:
+            history = stored.drop(HISTORY_PARTITION)
+            open_versions = stored.where(F.col(HISTORY_PARTITION) == OPEN_PARTITION).drop(
+                HISTORY_PARTITION)
+        change_set = scd.changes(open_versions, source, strategy, now, hard_deletes)
         change_set = change_set.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return self.table(name, scd.apply(history, change_set), properties=properties)
+            if HISTORY_PARTITION not in stored.columns or scd.evolves(history, change_set):
+                whole = scd.apply(history, change_set)
+                if HISTORY_PARTITION in stored.columns:
+                    whole = whole.join(
+                        stored.select(scd.SCD_ID, F.col(HISTORY_PARTITION).alias("__ts_part")),
+                        scd.SCD_ID, "left")
+                else:
+                    whole = whole.withColumn("__ts_part", F.lit(None).cast("string"))
+                whole = whole.withColumn(
+                    HISTORY_PARTITION,
+                    F.when(F.col(scd.SCD_VALID_TO).isNull(), F.lit(OPEN_PARTITION))
+                    .otherwise(F.coalesce(F.col("__ts_part"), F.lit(label))),
+                ).drop("__ts_part")
+                payload = [c for c in whole.columns
+                           if c not in scd.SCD_COLUMNS and c != HISTORY_PARTITION]
+                self.table(name, whole.select(*payload, *scd.SCD_COLUMNS, HISTORY_PARTITION),
+                           partition_by=[HISTORY_PARTITION], properties=properties)
+                return self.read_history(name)
+            still_open, closed = scd.apply_to_open(open_versions, change_set, history)
+            self._publish_run(name, still_open, closed, label, history.columns, properties)
+            return self.read_history(name)
         finally:
             change_set.unpersist()
 
+    def _publish_run(self, name, still_open, closed, label, columns, properties):
+        stage = name + STAGE_SUFFIX
+        rows = still_open.withColumn(HISTORY_PARTITION, F.lit(OPEN_PARTITION)).unionByName(
+            closed.withColumn(HISTORY_PARTITION, F.lit(label)))
+        try:
+            rows.write.format("parquet").mode("error").partitionBy(HISTORY_PARTITION) \
+                .saveAsTable(f"{self.database}.{stage}")
+        except Exception:
+            self._drop(stage)
+            raise
+        self._parts[stage] = [HISTORY_PARTITION]
+        self._step("staged", name)
+        staged = {r[0].split("=", 1)[1] for r in
+                  self.spark.sql(f"SHOW PARTITIONS {self.qualified(stage)}").collect()}
+        if properties and APPLIED_PROPERTY in properties:
+            self._set_properties(name, {PENDING_PROPERTY: properties[APPLIED_PROPERTY]}, None)
+        cols = ", ".join(f"`{c}`" for c in columns)
+        for part in ([label] if label in staged else []) + [OPEN_PARTITION]:
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.qualified(name)} "
+                f"PARTITION (`{HISTORY_PARTITION}` = {sql_string(part)}) "
+                f"SELECT {cols} FROM {self.qualified(stage)} "
+                f"WHERE `{HISTORY_PARTITION}` = {sql_string(part)}"
+            )
+            self._step("closed_written" if part == label else "open_written", name)
+        self._set_properties(name, properties, None)
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} UNSET TBLPROPERTIES IF EXISTS "
+                       f"({sql_string(PENDING_PROPERTY)})")
+        self._drop(stage)
+        self.refresh(name)
+
 
 @contextlib.contextmanager
 def _session_setting(spark: SparkSession, key: str, value: str):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions import version_hash
 from tablesmith.operators import snapshot as scd
+from tablesmith.session import job_warehouse
 from tablesmith.warehouse import Warehouse
 
 SCHEMA = "id int, tier string, updated_at timestamp_ntz"
@@ -123,3 +124,42 @@ def test_changes_tags_insert_update_delete(spark, wh):
                      hard_deletes=True)
     tags = sorted((r["scd_change_type"], r["id"]) for r in cs.collect())
     assert tags == [("insert", 2), ("insert", 3), ("update", 2)]
+
+
+def _partition_files(spark, wh, name):
+    import os
+
+    loc = spark.sql(f"DESCRIBE TABLE EXTENDED {wh.qualified(name)}").where(
+        "col_name = 'Location'").first()["data_type"].replace("file:", "")
+    return {d: sorted(os.listdir(os.path.join(loc, d))) for d in os.listdir(loc)
+            if d.startswith("scd_partition=")}
+
+
+def test_later_runs_leave_closed_partitions_untouched(spark, wh):
+    history(spark, wh, CHECK, runs=RUNS[:2])
+    before = _partition_files(spark, wh, "h")
+    closed = [p for p in before if p != "scd_partition=open"]
+    assert closed, "the second run closed versions"
+    history(spark, wh, CHECK, runs=RUNS[2:])
+    after = _partition_files(spark, wh, "h")
+    assert all(after[p] == before[p] for p in closed)
+    assert "scd_partition" not in wh.read_history("h").columns
+
+
+def test_stop_between_partition_writes_then_restart(spark, wh):
+    class Stop(RuntimeError):
+        pass
+
+    def stop_after_closed(step, name):
+        if step == "closed_written":
+            raise Stop()
+
+    history(spark, wh, CHECK, runs=RUNS[:2])
+    wh.hook = stop_after_closed
+    now, rows = RUNS[2]
+    with pytest.raises(Stop):
+        wh.snapshot("h", spark.createDataFrame(rows, SCHEMA), CHECK, now=now)
+    wh.hook = None
+    wh.snapshot("h", spark.createDataFrame(rows, SCHEMA), CHECK, now=now)
+    full = history(spark, job_warehouse(spark, "uninterrupted"), CHECK)
+    assert versions(wh.read_history("h")) == versions(full)
