@@ -131,6 +131,20 @@ class Warehouse:
             self._parts[name] = [c.name for c in cols if c.isPartition]
         return list(self._parts[name])
 
+    def _partition_values(self, name: str, part_cols: list[str]) -> list[tuple]:
+        """Partition values of a stored table, from the catalog (no data is read).
+
+        Values come back as text, as stored in partition paths; a NULL value reads as None.
+        """
+        from urllib.parse import unquote
+
+        out = []
+        for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect():
+            spec = dict(p.split("=", 1) for p in r[0].split("/"))
+            vals = tuple(unquote(spec[c]) for c in part_cols)
+            out.append(tuple(None if v == DEFAULT_PARTITION else v for v in vals))
+        return out
+
     def applied(self, name: str) -> set[int]:
         """Batch numbers recorded as applied with the stored table (after any repair)."""
         self.recover(name)
@@ -385,14 +399,7 @@ class Warehouse:
         if not touched:
             self._set_properties(name, properties, None)
             return self.read(name)
-        cond = None
-        for values in touched:
-            c = None
-            for col, v in zip(part_cols, values):
-                e = F.col(col).isNull() if v is None else (F.col(col) == F.lit(v))
-                c = e if c is None else c & e
-            cond = c if cond is None else cond | c
-        new_rows = apply(target.where(cond))
+        new_rows = apply(target.where(_partition_filter(part_cols, touched)))
         stage = name + STAGE_SUFFIX
         try:
             new_rows.write.format("parquet").mode("error").partitionBy(*part_cols) \
@@ -402,8 +409,7 @@ class Warehouse:
             self._drop(stage)
             raise
         self._step("staged", name)
-        kept = {tuple(r) for r in self.spark.table(self.qualified(stage))
-                .select(*part_cols).distinct().collect()}
+        kept = set(self._partition_values(stage, part_cols))
         cols = ", ".join(f"`{c}`" for c in self.read(name).columns)
         parts = ", ".join(f"`{c}`" for c in part_cols)
         with _session_setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
@@ -411,9 +417,11 @@ class Warehouse:
                 f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION ({parts}) "
                 f"SELECT {cols} FROM {self.qualified(stage)}"
             )
-        for values in set(touched) - kept:
+        emptied = {tuple(_as_text(v) for v in t) for t in touched} - kept
+        for values in emptied:
             spec = ", ".join(
-                f"`{c}` = {sql_string(str(v))}" for c, v in zip(part_cols, values)
+                f"`{c}` = {sql_string(DEFAULT_PARTITION if v is None else v)}"
+                for c, v in zip(part_cols, values)
             )
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({spec})")
         self._set_properties(name, properties, None)
@@ -510,8 +518,7 @@ class Warehouse:
             raise
         self._parts[stage] = [HISTORY_PARTITION]
         self._step("staged", name)
-        staged = {r[0].split("=", 1)[1] for r in
-                  self.spark.sql(f"SHOW PARTITIONS {self.qualified(stage)}").collect()}
+        staged = {v[0] for v in self._partition_values(stage, [HISTORY_PARTITION])}
         if properties and APPLIED_PROPERTY in properties:
             self._set_properties(name, {PENDING_PROPERTY: properties[APPLIED_PROPERTY]}, None)
         cols = ", ".join(f"`{c}`" for c in columns)
@@ -530,6 +537,36 @@ class Warehouse:
         self.refresh(name)
 
 
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_filter(part_cols: list[str], values: list[tuple]) -> Column:
+    """A static filter selecting exactly the given partitions (prunes the scan)."""
+    if len(part_cols) == 1:
+        present = [v[0] for v in values if v[0] is not None]
+        cond = F.col(part_cols[0]).isin(present)
+        if len(present) < len(values):
+            cond = cond | F.col(part_cols[0]).isNull()
+        return cond
+    cond = None
+    for vals in values:
+        c = None
+        for col, v in zip(part_cols, vals):
+            e = F.col(col).isNull() if v is None else (F.col(col) == F.lit(v))
+            c = e if c is None else c & e
+        cond = c if cond is None else cond | c
+    return cond
+
+
+def _as_text(value) -> str | None:
+    """A partition value as it is written in a partition path."""
+    if value is None:
+        return None
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    return str(value)
+
+
 @contextlib.contextmanager
 def _session_setting(spark: SparkSession, key: str, value: str):
     old = spark.conf.get(key, None)
