@@ -145,3 +145,41 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark, wh):
     after = {d: sorted(os.listdir(f"{loc}/{d}")) for d in os.listdir(loc) if d.startswith("p=")}
     assert after["p=m3"] == before["p=m3"]
     assert "p=m1" not in after or not [f for f in after["p=m1"] if f.endswith(".parquet")]
+
+
+def test_read_csv_file_infers_types_and_keeps_declared_text(spark, tmp_path):
+    path = tmp_path / "people.csv"
+    path.write_text("\n".join(PEOPLE) + "\n", encoding="utf-8")
+    df, columns = sd.read_csv(spark, str(path), column_types={"zip": "string"})
+    types = {c.name: c.spark_type for c in columns}
+    assert types["id"] == "int" and types["score"] == "double" and types["born"] == "date"
+    rows = {r["id"]: r for r in df.collect()}
+    assert rows[1]["zip"] == "00501" and rows[2]["name"] == "Bo, Jr"
+
+
+def test_table_and_column_descriptions_are_stored(spark, wh):
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    wh.table("t", df, comment="it's a table", column_comments={"a": "first 'column'"})
+    info = {r["col_name"]: r["data_type"] for r in
+            spark.sql(f"DESCRIBE TABLE EXTENDED {wh.qualified('t')}").collect()}
+    assert info.get("Comment") == "it's a table"
+    cols = {c.name: c.description for c in spark.catalog.listColumns(f"{wh.database}.t")}
+    assert cols["a"] == "first 'column'"
+
+
+def test_incremental_run_over_a_view_builds_the_table(spark, wh):
+    wh.table("src", spark.createDataFrame([(1, "a")], "k int, v string"))
+    wh.view("t", f"SELECT * FROM {wh.qualified('src')}")
+    out = wh.incremental("t", spark.createDataFrame([(2, "b")], "k int, v string"),
+                         unique_key="k")
+    assert wh.kind("t") == "table" and [tuple(r) for r in out.collect()] == [(2, "b")]
+
+
+def test_history_run_rejects_a_null_key(spark, wh):
+    from tablesmith.operators import snapshot as scd
+
+    src = spark.createDataFrame([(None, "gold")], "id int, tier string")
+    wh.snapshot("h", spark.createDataFrame([(1, "gold")], "id int, tier string"),
+                scd.Check("id", ["tier"]), now=dt.datetime(2024, 1, 1))
+    with pytest.raises(Exception, match="NULL key"):
+        wh.snapshot("h", src, scd.Check("id", ["tier"]), now=dt.datetime(2024, 2, 1))
