@@ -153,3 +153,98 @@ def test_run_timestamp_is_one_clock_reading(spark, small_dir):
     last = max(r["run_no"] for r in _table(small_dir, "account_extracts"))
     keys = {r["account_no"] for r in _table(small_dir, "account_extracts") if r["run_no"] == last}
     assert {r["account_no"] for r in rows} == keys
+
+
+def _seed_files(data_dir):
+    files = {}
+    for r in _table(data_dir, "seed_lines"):
+        files.setdefault((r["seed_name"], r["version"]), []).append((r["line_no"], r["line"]))
+    out = {}
+    for key, lines in files.items():
+        parsed = list(csv.reader(io.StringIO("\n".join(line for _, line in sorted(lines)))))
+        header, data = parsed[0], parsed[1:]
+        out[key] = (header, [[(v if v != "" else None) for v in row] for row in data])
+    return out
+
+
+def _spark_type(values):
+    kind = _kind(values)
+    vals = [v for v in values if v is not None]
+    if kind == "number":
+        if any("." in v for v in vals):
+            return "double"
+        if all(-2**31 <= int(v) < 2**31 for v in vals):
+            return "int"
+        return "bigint" if all(-2**63 <= int(v) < 2**63 for v in vals) else "decimal(38,0)"
+    return {"boolean": "boolean", "date": "date", "timestamp": "timestamp_ntz"}.get(kind, "string")
+
+
+def _fits(value, spark_type):
+    import re
+
+    if value is None:
+        return True
+    if spark_type == "int":
+        return bool(re.fullmatch(r"-?[0-9]+", value)) and -2**31 <= int(value) < 2**31
+    if spark_type == "bigint":
+        return bool(re.fullmatch(r"-?[0-9]+", value)) and -2**63 <= int(value) < 2**63
+    if spark_type == "double":
+        return bool(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value))
+    if spark_type in ("date", "timestamp_ntz", "boolean"):
+        return _kind([value]) == {"date": "date", "timestamp_ntz": "timestamp",
+                                  "boolean": "boolean"}[spark_type]
+    return True
+
+
+def test_seed_build_all_outcomes(spark, odd_dir):
+    files = _seed_files(odd_dir)
+    exp = {}
+    for (name, version), (header, data) in files.items():
+        if version != 1:
+            continue
+        types = [_spark_type([row[i] if i < len(row) else None for row in data])
+                 for i in range(len(header))]
+        outcome = (name, 1, "created", len(data), len(header))
+        if (name, 2) in files:
+            h2, d2 = files[(name, 2)]
+            ok = [c.lower() for c in h2] == [c.lower() for c in header] and all(
+                _fits(row[i] if i < len(row) else None, t) for row in d2
+                for i, t in enumerate(types))
+            outcome = (name, 2, "reloaded", len(d2), len(header)) if ok else (
+                name, 1, "reload_failed", len(data), len(header))
+        exp[name] = outcome
+    got = {r["seed_name"]: tuple(r) for r in D.seed_build_all(spark, odd_dir).collect()}
+    assert got == exp
+
+
+def test_seed_full_refresh_types(spark, odd_dir):
+    files = _seed_files(odd_dir)
+    exp = {}
+    for (name, version), (header, data) in files.items():
+        if version == 2:
+            types = [_spark_type([row[i] if i < len(row) else None for row in data])
+                     for i in range(len(header))]
+            exp[name] = (name, len(data), ",".join(f"{c}:{t}" for c, t in zip(header, types)))
+    got = {r["seed_name"]: tuple(r) for r in D.seed_full_refresh(spark, odd_dir).collect()}
+    assert got == exp
+
+
+def test_seed_column_types_and_warehouse_names(spark, odd_dir):
+    header, data = _seed_files(odd_dir)[("warehouse_sites", 1)]
+    sites = [dict(zip(header, row)) for row in data]
+    got = {r["site"]: r for r in D.seed_column_types(spark, odd_dir).collect()}
+    assert set(got) == {s["site"] for s in sites}
+    for s in sites:
+        r = got[s["site"]]
+        assert r["zip"] == s["zip"] and r["site_name"] == s["site_name"]
+        assert r["capacity"] == (None if s["capacity"] is None else int(s["capacity"]))
+    from tests.conftest import duck
+    from tablesmith.plans.headers import CURRENT_HEADERS_SQL
+
+    names = {s["site"]: s["site_name"] for s in sites}
+    rows = duck(odd_dir).sql(
+        f"SELECT warehouse, count(*), CAST(sum(order_total) AS DECIMAL(23,2)) "
+        f"FROM ({CURRENT_HEADERS_SQL}) GROUP BY warehouse").fetchall()
+    exp = sorted((w, names.get(w), n, rev) for w, n, rev in rows)
+    got_rev = sorted(tuple(r) for r in D.warehouse_revenue_table(spark, odd_dir).collect())
+    assert got_rev == exp
