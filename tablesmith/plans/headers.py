@@ -56,6 +56,11 @@ def batch_numbers(df: DataFrame, column: str = BATCH) -> list[int]:
     return [r[0] for r in df.select(column).distinct().orderBy(column).collect()]
 
 
+def key_buckets(spark: SparkSession) -> int:
+    """Buckets for a table kept by key: one per shuffle partition of the session."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def header_batch(headers: DataFrame, batch_no: int) -> DataFrame:
     """One extract batch as delivered, repeats included."""
     return headers.where(F.col(BATCH) == F.lit(batch_no))
@@ -74,7 +79,8 @@ def apply_header_batches(
     The first batch creates the table. A batch holding one order_no in two different rows
     is rejected before anything is written. Each published merge records its batch number
     with the table (a table property written in the same swap), so a restarted job skips
-    what was published and a stopped run leaves the previous table.
+    what was published and a stopped run leaves the previous table. The table is bucketed
+    on order_no (unless partitioned), so each merge shuffles only the batch.
     ``derive`` adds stored-only columns, such as a partition column, to each batch.
     """
     applied = wh.applied(name)
@@ -89,6 +95,7 @@ def apply_header_batches(
         wh.incremental(
             name, batch, unique_key=HEADER_KEY, strategy="merge", unique_source=True,
             partition_by=partition_by,
+            bucket_by=None if partition_by else (key_buckets(wh.spark), [HEADER_KEY]),
             properties={APPLIED_PROPERTY: encode_applied(applied | {b})},
         )
         applied.add(b)

@@ -92,6 +92,7 @@ class Warehouse:
         self.database = database
         self.hook = hook
         self._parts: dict[str, list[str]] = {}
+        self._buckets: dict[str, tuple[int, list[str]] | None] = {}
         where = f" LOCATION {sql_string(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
@@ -131,6 +132,18 @@ class Warehouse:
             self._parts[name] = [c.name for c in cols if c.isPartition]
         return list(self._parts[name])
 
+    def bucket_spec(self, name: str) -> tuple[int, list[str]] | None:
+        """``(buckets, columns)`` of a bucketed stored table, else None."""
+        if name not in self._buckets:
+            info = {r["col_name"]: r["data_type"] for r in
+                    self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()}
+            if "Num Buckets" in info and info.get("Bucket Columns"):
+                cols = [c.strip().strip("`") for c in info["Bucket Columns"].strip("[]").split(",")]
+                self._buckets[name] = (int(info["Num Buckets"]), cols)
+            else:
+                self._buckets[name] = None
+        return self._buckets[name]
+
     def _partition_values(self, name: str, part_cols: list[str]) -> list[tuple]:
         """Partition values of a stored table, from the catalog (no data is read).
 
@@ -166,6 +179,7 @@ class Warehouse:
 
     def _drop(self, name: str) -> None:
         self._parts.pop(name, None)
+        self._buckets.pop(name, None)
         kind = self.kind(name)
         if kind == "view":
             self.spark.sql(f"DROP VIEW {self.qualified(name)}")
@@ -176,6 +190,8 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
         if old in self._parts:
             self._parts[new] = self._parts.pop(old)
+        if old in self._buckets:
+            self._buckets[new] = self._buckets.pop(old)
         if partitioned:
             self.spark.catalog.recoverPartitions(f"{self.database}.{new}")
 
@@ -219,8 +235,13 @@ class Warehouse:
         comment: str | None = None,
         column_comments: dict[str, str] | None = None,
         properties: dict[str, str] | None = None,
+        bucket_by: tuple[int, Sequence[str]] | None = None,
     ) -> DataFrame:
-        """Build ``df`` under a staging name and swap it in for ``name`` (table or view)."""
+        """Build ``df`` under a staging name and swap it in for ``name`` (table or view).
+
+        ``bucket_by = (n, columns)`` stores the table hash-bucketed on ``columns``, so later
+        joins and aggregates on those columns read it co-partitioned instead of shuffling it.
+        """
         self.recover(name)
         stage = name + STAGE_SUFFIX
         if column_comments:
@@ -233,9 +254,12 @@ class Warehouse:
         writer = df.write.format("parquet").mode("error")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if bucket_by:
+            writer = writer.bucketBy(int(bucket_by[0]), *bucket_by[1])
         try:
             writer.saveAsTable(f"{self.database}.{stage}")
             self._parts[stage] = list(partition_by or [])
+            self._buckets[stage] = (int(bucket_by[0]), list(bucket_by[1])) if bucket_by else None
             self._set_properties(stage, properties, comment)
         except Exception:
             self._drop(stage)
@@ -320,6 +344,7 @@ class Warehouse:
         partition_by: Sequence[str] | None = None,
         properties: dict[str, str] | None = None,
         unique_source: bool = False,
+        bucket_by: tuple[int, Sequence[str]] | None = None,
     ) -> DataFrame:
         """Apply one batch to the table ``name`` and return the stored result.
 
@@ -328,7 +353,8 @@ class Warehouse:
         default) and publish. ``unique_source`` rejects a batch that holds one key in two
         rows, before anything is written. ``append`` and keyless merges add files without rewriting the
         stored rows. A partitioned table is rewritten only in the partitions the batch
-        touches.
+        touches. ``bucket_by`` buckets a table this run creates; a bucketed table keeps its
+        buckets across rewrites, so each run's join on the key shuffles only the batch.
         """
         strategy = strategy or "merge"
         keys = inc.as_key(unique_key)
@@ -343,7 +369,8 @@ class Warehouse:
         self.recover(name)
         kind = self.kind(name)
         if kind != "table" or full_refresh:
-            return self.table(name, df, partition_by=partition_by, properties=properties)
+            return self.table(name, df, partition_by=partition_by, properties=properties,
+                              bucket_by=bucket_by)
 
         stored = self.read(name)
         part_cols = self.partition_columns(name)
@@ -370,7 +397,7 @@ class Warehouse:
             return self._rewrite_partitions(name, target, source, keys, part_cols, apply,
                                             properties)
         return self.table(name, apply(target), partition_by=part_cols or None,
-                          properties=properties)
+                          properties=properties, bucket_by=self.bucket_spec(name))
 
     def _rewrite_partitions(
         self,

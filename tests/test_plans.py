@@ -59,3 +59,18 @@ def test_as_of_lookup_is_an_equi_join(spark, small_dir):
     text = plan(A.tier_as_of(orders, history))
     assert "HashJoin" in text or "SortMergeJoin" in text
     assert not any(p in text for p in SLOW_PATHS)
+
+
+def test_merge_into_bucketed_table_shuffles_only_the_batch(spark, small_dir, wh):
+    headers = read_table(spark, small_dir, "order_headers")
+    H.apply_header_batches(wh, "cur", headers, upto=2)
+    assert wh.bucket_spec("cur") == (H.key_buckets(spark), ["order_no"])
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        batch = inc.distinct_by_key(H.header_batch(headers, 3), "order_no")
+        text = plan(inc.merge(wh.read("cur"), batch, "order_no", check=False))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    target_scans = [ln for ln in text.splitlines() if "FileScan" in ln and ".cur[" in ln]
+    assert len(target_scans) == 2 and all("Bucketed: true" in ln for ln in target_scans)
