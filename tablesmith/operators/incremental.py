@@ -57,10 +57,6 @@ class DuplicateMatchError(ValueError):
     """Several source rows match one target row, which a merge cannot resolve."""
 
 
-class DuplicateKeyError(ValueError):
-    """A batch holds one key in two different rows."""
-
-
 def _present(keys: list[str]) -> Column:
     cond = F.col(keys[0]).isNotNull()
     for k in keys[1:]:
@@ -68,15 +64,6 @@ def _present(keys: list[str]) -> Column:
     return cond
 
 
-def require_unique(df: DataFrame, key: str | Sequence[str]) -> None:
-    """Raise if a non-NULL key occurs in more than one row of ``df`` (one aggregate)."""
-    keys = as_key(key)
-    dups = df.where(_present(keys)).groupBy(*keys).count().where(F.col("count") > 1)
-    if not dups.isEmpty():
-        sample = [r.asDict() for r in dups.limit(5).collect()]
-        raise DuplicateKeyError(f"key {keys} occurs in several rows of the batch: e.g. {sample}")
-
-
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -191,27 +178,19 @@ def delete_insert(
     target: DataFrame,
     source: DataFrame,
     key: str | Sequence[str] | None,
-    keep: str | Column | None = None,
 ) -> DataFrame:
     """Delete target rows whose key occurs in ``source``, then insert every source row.
 
     The key may repeat on both sides. Keys compare with ``=`` so NULL keys never delete.
-    ``keep`` is an optional condition on ``target``/``source`` columns under which a target
-    row survives even though its key occurs (used to replace an image only by a newer one).
-    With no key every source row is appended.
+    With no key every source row is appended. The anti join needs only the batch's distinct
+    keys, which broadcast when small.
     """
     keys = as_key(key)
     cols = target.columns
     if not keys:
         return target.unionByName(source.select(*cols))
-    if keep is None:
-        doomed = source.select(*keys).distinct()
-        survivors = target.join(doomed, keys, "left_anti")
-    else:
-        keep_col = F.expr(keep) if isinstance(keep, str) else keep
-        survivors = target.alias("target").join(
-            source.alias("source"), _match_condition(keys, []) & ~keep_col, "left_anti"
-        )
+    doomed = source.select(*keys).distinct()
+    survivors = target.join(doomed, keys, "left_anti")
     return survivors.select(*cols).unionByName(source.select(*cols))
 
 
