@@ -196,3 +196,19 @@ f AS (
 SELECT test_name, failures, CASE WHEN failures > 0 THEN 1 END AS should_warn,
        CASE WHEN failures > 10 THEN 1 END AS should_error FROM f
 """
+
+
+def _profile_sql(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, n.column_name, c.ordinal_position AS column_index,
+       CASE lower(c.data_type) WHEN 'integer' THEN 'int' WHEN 'varchar' THEN 'string'
+            WHEN 'timestamp' THEN 'timestamp_ntz' ELSE lower(c.data_type) END AS column_type,
+       (SELECT count(*) FROM {table}) AS row_count, n.null_count
+FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {table})
+      ON COLUMNS(*) INTO NAME column_name VALUE null_count) n
+JOIN information_schema.columns c ON c.table_name = '{table}' AND c.column_name = n.column_name
+"""
+
+
+# Row and NULL counts per column of each profiled table, from DuckDB's own catalog.
+TABLE_PROFILE_SQL = " UNION ALL ".join(_profile_sql(t) for t in PROFILED)

@@ -41,6 +41,7 @@ SINGLE_PASS = [
     (A.version_hash, A.VERSION_HASH_SQL),
     (C.catalog_report_job, C.CATALOG_REPORT_SQL),
     (C.catalog_consistency_tests, C.CATALOG_TESTS_SQL),
+    (C.table_profile, C.TABLE_PROFILE_SQL),
 ]
 
 BATCH_BY_BATCH = [
