@@ -159,3 +159,42 @@ def warehouse_revenue_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     result = per_wh.join(names, "warehouse", "left").select(
         "warehouse", "site_name", "orders", "revenue")
     return wh.table("warehouse_revenue", result)
+
+
+# -- reference SQL (DuckDB dialect) ----------------------------------------------------
+
+# One CSV field: a quoted run with doubled inner quotes, or anything up to the next comma.
+_FIELD = r'("(?:[^"]|"")*"|[^,]*)'
+_SITE_COLUMNS = ["site", "zip", "site_name", "capacity", "opens", "last_audit"]
+
+
+def _unquote(f: str) -> str:
+    return (f"CASE WHEN {f} = '' THEN NULL WHEN {f} LIKE '\"%' "
+            f"THEN replace(substr({f}, 2, length({f}) - 2), '\"\"', '\"') ELSE {f} END")
+
+
+_SITES_RAW = f"""
+SELECT regexp_extract(line, '^{','.join([_FIELD] * len(_SITE_COLUMNS))}$',
+                      {_SITE_COLUMNS!r}) AS f
+FROM seed_lines WHERE seed_name = 'warehouse_sites' AND version = 1 AND line_no > 0
+"""
+
+# The warehouse sites file, version 1, typed with zip kept as text.
+SITE_SEED_SQL = f"""
+SELECT {_unquote('f.site')} AS site, {_unquote('f.zip')} AS zip,
+       {_unquote('f.site_name')} AS site_name,
+       CAST({_unquote('f.capacity')} AS INTEGER) AS capacity, {_unquote('f.opens')} AS opens,
+       CAST({_unquote('f.last_audit')} AS TIMESTAMP) AS last_audit
+FROM ({_SITES_RAW})
+"""
+
+WAREHOUSE_REVENUE_SQL = f"""
+WITH cur AS (SELECT DISTINCT h.* FROM order_headers h
+             JOIN (SELECT order_no, max(batch_no) AS b FROM order_headers GROUP BY order_no) m
+               ON h.order_no = m.order_no AND h.batch_no = m.b),
+sites AS ({SITE_SEED_SQL})
+SELECT c.warehouse, s.site_name, count(*) AS orders,
+       CAST(sum(c.order_total) AS DECIMAL(23,2)) AS revenue
+FROM cur c LEFT JOIN sites s ON s.site = c.warehouse
+GROUP BY c.warehouse, s.site_name
+"""

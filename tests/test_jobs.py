@@ -10,6 +10,7 @@ from tablesmith.plans import accounts as A
 from tablesmith.plans import catalog as C
 from tablesmith.plans import headers as H
 from tablesmith.plans import lines as L
+from tablesmith.plans import seeds as D
 
 from .conftest import duck
 from .helpers import same_rows
@@ -42,6 +43,8 @@ SINGLE_PASS = [
     (C.catalog_report_job, C.CATALOG_REPORT_SQL),
     (C.catalog_consistency_tests, C.CATALOG_TESTS_SQL),
     (C.table_profile, C.TABLE_PROFILE_SQL),
+    (D.seed_column_types, D.SITE_SEED_SQL),
+    (D.warehouse_revenue_table, D.WAREHOUSE_REVENUE_SQL),
 ]
 
 BATCH_BY_BATCH = [
