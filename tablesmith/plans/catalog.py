@@ -17,9 +17,9 @@ from tablesmith.session import read_table
 TABLE_KEY = ["table_schema", "table_name"]
 PROFILED = ["order_headers", "order_lines", "account_extracts", "header_mirror", "seed_lines",
             "sys_tables", "sys_columns"]
-# Relative standard error of the distinct-count sketch; two percent keeps the estimate
+# Relative standard error of the distinct-count sketch; 1.5 percent keeps the estimate
 # well inside five percent of the exact count.
-DISTINCT_RSD = 0.02
+DISTINCT_RSD = 0.015
 
 
 def catalog_report(tables: DataFrame, columns: DataFrame) -> DataFrame:
