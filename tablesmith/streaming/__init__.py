@@ -55,11 +55,14 @@ def merge_stream(
     key: str | list[str],
     order_by: str,
     checkpoint: str,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge every micro-batch of ``stream`` into ``name`` on ``key``; returns the table.
 
     Rows arrive in ``order_by`` order. Within a micro-batch only the row with the highest
     ``order_by`` per key counts (identical copies collapse); it overwrites the stored row.
+    With ``buckets`` the table is stored bucketed on the key, so a large micro-batch's
+    merge shuffles only the micro-batch.
     """
     keys = as_key(key)
 
@@ -68,6 +71,7 @@ def merge_stream(
             return
         newest = latest_row(batch, keys, order_by)
         wh.incremental(name, newest, unique_key=keys, strategy="merge", unique_source=True,
+                       bucket_by=(buckets, keys) if buckets else None,
                        properties={EPOCH_PROPERTY: str(epoch)})
 
     _run(stream, checkpoint, handle)
@@ -81,20 +85,24 @@ def replace_stream(
     key: str,
     order_by: str,
     checkpoint: str,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Replace each key's stored rows by its newest image as the image arrives.
 
     Within a micro-batch, only the rows of a key's highest ``order_by`` count. Stored rows of
     that key from an older image are deleted; stored rows of the same image (the image was
-    split across micro-batches) stay, and the new rows join them. Repeats are kept.
+    split across micro-batches) stay, and the new rows join them. Repeats are kept. With
+    ``buckets`` the table is stored bucketed on the key.
     """
+    bucket_by = (buckets, [key]) if buckets else None
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if epoch <= _published_epoch(wh, name):
             return
         incoming = latest_rows(batch, key, order_by)
         if wh.kind(name) != "table":
-            wh.table(name, incoming, properties={EPOCH_PROPERTY: str(epoch)})
+            wh.table(name, incoming, properties={EPOCH_PROPERTY: str(epoch)},
+                     bucket_by=bucket_by)
             return
         stored = wh.read(name)
         newest = incoming.groupBy(key).agg(F.max(order_by).alias("__ts_newest"))
@@ -102,7 +110,7 @@ def replace_stream(
             F.col("__ts_newest").isNull() | (F.col(order_by) >= F.col("__ts_newest"))
         ).select(*stored.columns)
         wh.table(name, older.unionByName(incoming.select(*stored.columns)),
-                 properties={EPOCH_PROPERTY: str(epoch)})
+                 properties={EPOCH_PROPERTY: str(epoch)}, bucket_by=bucket_by)
 
     _run(stream, checkpoint, handle)
     return wh.read(name)
