@@ -243,6 +243,12 @@ class Warehouse:
         joins and aggregates on those columns read it co-partitioned instead of shuffling it.
         """
         self.recover(name)
+        return self._publish(name, df, partition_by, comment, column_comments, properties,
+                             bucket_by)
+
+    def _publish(self, name, df, partition_by=None, comment=None, column_comments=None,
+                 properties=None, bucket_by=None) -> DataFrame:
+        """Stage and swap, for callers that have already repaired ``name``."""
         stage = name + STAGE_SUFFIX
         if column_comments:
             lowered = {k.lower(): v for k, v in column_comments.items()}
@@ -369,8 +375,8 @@ class Warehouse:
         self.recover(name)
         kind = self.kind(name)
         if kind != "table" or full_refresh:
-            return self.table(name, df, partition_by=partition_by, properties=properties,
-                              bucket_by=bucket_by)
+            return self._publish(name, df, partition_by=partition_by, properties=properties,
+                                 bucket_by=bucket_by)
 
         stored = self.read(name)
         part_cols = self.partition_columns(name)
@@ -396,8 +402,8 @@ class Warehouse:
         if part_cols and not schema_changed and strategy != "insert_overwrite":
             return self._rewrite_partitions(name, target, source, keys, part_cols, apply,
                                             properties)
-        return self.table(name, apply(target), partition_by=part_cols or None,
-                          properties=properties, bucket_by=self.bucket_spec(name))
+        return self._publish(name, apply(target), partition_by=part_cols or None,
+                             properties=properties, bucket_by=self.bucket_spec(name))
 
     def _rewrite_partitions(
         self,
@@ -495,7 +501,7 @@ class Warehouse:
         if kind is None:
             first = scd.initial(source, strategy, now).withColumn(
                 HISTORY_PARTITION, F.lit(OPEN_PARTITION))
-            self.table(name, first, partition_by=[HISTORY_PARTITION], properties=properties)
+            self._publish(name, first, partition_by=[HISTORY_PARTITION], properties=properties)
             return self.read_history(name)
         stored = self.read(name)
         label = "closed_" + now.strftime("%Y%m%d%H%M%S%f")
@@ -524,8 +530,8 @@ class Warehouse:
                 ).drop("__ts_part")
                 payload = [c for c in whole.columns
                            if c not in scd.SCD_COLUMNS and c != HISTORY_PARTITION]
-                self.table(name, whole.select(*payload, *scd.SCD_COLUMNS, HISTORY_PARTITION),
-                           partition_by=[HISTORY_PARTITION], properties=properties)
+                self._publish(name, whole.select(*payload, *scd.SCD_COLUMNS, HISTORY_PARTITION),
+                              partition_by=[HISTORY_PARTITION], properties=properties)
                 return self.read_history(name)
             still_open, closed = scd.apply_to_open(open_versions, change_set, history)
             self._publish_run(name, still_open, closed, label, history.columns, properties)
