@@ -183,3 +183,14 @@ def test_history_run_rejects_a_null_key(spark, wh):
                 scd.Check("id", ["tier"]), now=dt.datetime(2024, 1, 1))
     with pytest.raises(Exception, match="NULL key"):
         wh.snapshot("h", src, scd.Check("id", ["tier"]), now=dt.datetime(2024, 2, 1))
+
+
+def test_partitioned_merge_with_integer_partitions_drops_only_emptied_ones(spark, wh):
+    df = spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, "c", 3)], "k int, v string, p int")
+    wh.table("t", df, partition_by=["p"])
+    batch = spark.createDataFrame([(1, "A", 2)], "k int, v string, p int")
+    out = wh.incremental("t", batch, unique_key="k", unique_source=True)
+    assert sorted(tuple(r) for r in out.select("k", "v", "p").collect()) == [
+        (1, "A", 2), (2, "b", 2), (3, "c", 3)]
+    parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {wh.qualified('t')}").collect())
+    assert parts == ["p=2", "p=3"]
