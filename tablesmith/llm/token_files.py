@@ -25,7 +25,7 @@ from tablesmith.llm.common import new_folder, text_or_empty
 from tablesmith.session import read_table
 
 #: Words whose ids a Python worker remembers at most; beyond that it starts anew.
-WORDS = 400_000
+WORDS = 1_200_000
 #: Bytes of text encoded and handed on at a time.
 BLOCK = 1 << 22
 
@@ -34,7 +34,8 @@ class WordEncoder:
     """Encodes texts by a tokenizer that drops white space, remembering the ids of words.
 
     Such a tokenizer treats what stands between two spaces on its own, so a text's ids are those
-    of its parts in order, and each distinct part needs encoding only once. The parts are still
+    of its parts in order, and each distinct part needs encoding only once. If the tokenizer ignores
+    case, so do the parts, unless a special string may be among them. The parts are still
     encoded by the library, special strings included. With any other tokenizer, which a few
     probes tell apart, whole texts are encoded.
     """
@@ -45,6 +46,8 @@ class WordEncoder:
         self.library, self.dtype, self.known = Tokenizer.from_str(tokenizer), dtype, {}
         a, b, *both = self._ids(["a", "b", "a b", "a  b", " a\nb "])
         self.by_word = {*both} == {a + b}
+        special = [t.content.lower() for t in self.library.get_added_tokens_decoder().values()]
+        self.special, self.folds_case = special, self._ids(["A"]) == [a]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch(texts, add_special_tokens=False)
@@ -53,6 +56,10 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self._ids([text])[0]
+        if self.folds_case:
+            folded = text.encode().lower().decode()  # A-Z only
+            if not any(s in folded for s in self.special):
+                text = folded
         words = text.replace("\n", " ").split(" ")
         if new := [w for w in {*words} if w not in self.known]:
             if len(self.known) + len(new) > WORDS:
