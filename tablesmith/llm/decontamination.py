@@ -57,11 +57,12 @@ class Benchmark:
                 hashes = np.array([self.words[w] for w in ws], np.uint64)
                 shingles = self._shingles(hashes, min(self.k, len(ws)))
                 self.by_length[len(ws)].append((item, shingles, _simhashes(shingles, len(shingles))[0]))
-        self.shingles = {}  # known shingles, by their number of words
+        #: Lengths of the items that have a shingle, by the shingle's number of words.
+        self.lengths = defaultdict(lambda: defaultdict(set))
         for length, group in self.by_length.items():
-            size = min(self.k, length)
-            self.shingles.setdefault(size, []).extend(s for _, s, _ in group)
-        self.shingles = {size: np.unique(np.concatenate(s)) for size, s in self.shingles.items()}
+            for _, shingles, _ in group:
+                for s in shingles.tolist():
+                    self.lengths[min(self.k, length)][s].add(length)
         self.lookup = {length: self._tables([f for _, _, f in group]) for length, group in self.by_length.items()}
 
     @staticmethod
@@ -85,6 +86,18 @@ class Benchmark:
         met = {i for table, (shift, mask) in zip(self.lookup[length], self.blocks) for i in table.get(int((window >> shift) & mask), ())}
         return (i for i in met if int(window ^ self.by_length[length][i][2]).bit_count() <= self.max_bits)
 
+    @staticmethod
+    def _starts(hits: np.ndarray, n: int, total: int, least: float) -> list[int]:
+        """Where windows of n shingles hold enough of the ``hits`` to be similar to an item.
+
+        Two lists of n with a similarity s share at least 2s / (1 + s) of them.
+        """
+        needed = 2 * least / (1 + least) * n - 1e-9
+        if len(hits) < needed:
+            return []
+        starts = np.unique(np.clip(hits[:, None] - np.arange(n), 0, total - n)) if total >= n else np.zeros(0, int)
+        return starts[np.searchsorted(hits, starts + n) - np.searchsorted(hits, starts) >= needed].tolist()
+
     def search(self, text: str, least: float) -> list[tuple[int, float, int, int]]:
         """(item, similarity, first word, words) of the best window for each item found."""
         found = _WORD.findall(text.lower())
@@ -92,27 +105,22 @@ class Benchmark:
         words = np.fromiter((self.words.get(w, 0) for w in found), np.uint64, len(found))
         known = np.concatenate([[0], np.cumsum(words != 0)])
         best: dict[int, tuple[float, int, int]] = {}
-        for size, items in self.shingles.items():
-            whole = np.flatnonzero(known[size:] - known[:-size] == size) if len(words) >= size else []
-            if not len(whole):
+        for size, lengths in self.lengths.items():
+            if len(words) < size:
                 continue
-            shingles = self._shingles(words, size)
-            hits = whole[np.isin(shingles[whole], items)]
-            if not len(hits):
+            whole = np.flatnonzero(known[size:] - known[:-size] == size)
+            if not len(whole):
                 continue
-            marks = np.zeros(len(shingles) + 1, np.int64)
-            marks[hits + 1] = 1
-            marks = np.cumsum(marks)
-            for length, group in self.by_length.items():
+            shingles, places = self._shingles(words, size), defaultdict(list)
+            for place, s in zip(whole.tolist(), shingles[whole].tolist()):
+                for length in lengths.get(s, ()):
+                    places[length].append(place)
+            for length, hits in places.items():
                 n = length - size + 1
-                if min(self.k, length) != size or len(shingles) < n:
-                    continue
-                # Two equally long lists this similar share at least so many shingles.
-                shared = 2 * least / (1 + least) * n - 1e-9
-                for start in np.flatnonzero(marks[n:] - marks[:-n] >= shared).tolist():
+                for start in self._starts(np.array(hits), n, len(shingles), least):
                     window = shingles[start : start + n]
                     for i in self._near(_simhashes(window, n)[0], length):
-                        item, own, _ = group[i]
+                        item, own, _ = self.by_length[length][i]
                         score = weighted_similarity(window, own)
                         if score >= least and score > best.get(item, (0,))[0]:
                             best[item] = (score, start, length)
