@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesmith.llm.common import staged
+from tablesmith.llm.decontamination import without_benchmark
 from tablesmith.llm.host_rules import keep_good
 from tablesmith.llm.near_duplicates import keep_one_of_each
+from tablesmith.llm.source_mixing import mix
+from tablesmith.llm.token_files import written_and_read
 from tablesmith.session import read_table
 
 
@@ -20,9 +23,27 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return keep_one_of_each(docs, shingle_words=3, max_bits=2)
 
 
+def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no item of the benchmark."""
+    return without_benchmark(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents repeated or thinned so that every source has the same share of the text."""
+    return mix(docs)
+
+
+def tokenized_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The mixture as token files, and the place of each document in them."""
+    return written_and_read(docs)
+
+
 STAGES = [
     ("quality rules", good_documents),
     ("near duplicates", distinct_documents),
+    ("benchmark decontamination", clean_documents),
+    ("source mixing", mixed_documents),
+    ("token files", tokenized_documents),
 ]
 
 
