@@ -58,16 +58,14 @@ def build_history(
     """Apply every extract run in run order to the history ``name``; ``now`` = run_at.
 
     Each published run is recorded with the history, and a recorded run is skipped; a run
-    that was stopped while writing is not recorded and is applied again. With
-    ``reapply_last`` the most recent recorded run is applied once more (unless a stopped run
-    is pending), as a restart that cannot tell whether its last run finished would do; that
-    adds and closes nothing.
+    that was stopped before it was published is applied again. With ``reapply_last`` the
+    most recent recorded run is applied once more, as a restart that cannot tell whether its
+    last run finished would do; that adds and closes nothing.
     ``sources`` may map a run number to its source rows when a run's columns differ from
     the table's.
     """
     applied = wh.applied(name)
-    unfinished = wh.pending(name)
-    again = max(applied) if (reapply_last and applied and not unfinished) else None
+    again = max(applied) if (reapply_last and applied) else None
     for run_no, run_at in runs(extracts):
         if upto is not None and run_no > upto:
             break

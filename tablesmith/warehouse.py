@@ -37,11 +37,10 @@ STRATEGIES = ("merge", "delete+insert", "insert_overwrite", "append")
 STAGE_SUFFIX = "__ts_stage"
 BACKUP_SUFFIX = "__ts_backup"
 APPLIED_PROPERTY = "tablesmith.applied"
-# Set while a run writes partitions in place, holding what it will record when done.
-PENDING_PROPERTY = "tablesmith.pending"
-# Storage partition of history tables: open versions, or the versions a run closed.
+# Storage partition of history tables: "open" or "closed", and the number of the run that wrote it.
 HISTORY_PARTITION = "scd_partition"
-OPEN_PARTITION = "open"
+# The last run whose partitions count. Setting it is what publishes a run.
+HISTORY_RUN_PROPERTY = "tablesmith.history_run"
 
 
 def sql_string(text: str) -> str:
@@ -114,8 +113,19 @@ class Warehouse:
         return self.kind(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """A fresh read of the stored relation (never a plan taken before a swap)."""
-        return self.spark.table(self.qualified(name))
+        """A fresh read of the stored relation (never a plan taken before a swap).
+
+        Of a history, only the partitions of published runs are read.
+        """
+        df = self.spark.table(self.qualified(name))
+        if HISTORY_PARTITION not in df.columns:
+            return df
+        run = self._history_run(name)
+        part = F.col(HISTORY_PARTITION)
+        return df.where((part == _run_partition("open", run)) | part.between("closed_", _run_partition("closed", run)))
+
+    def _history_run(self, name: str) -> int:
+        return int(self.properties(name).get(HISTORY_RUN_PROPERTY, "0"))
 
     def refresh(self, name: str) -> None:
         """Forget cached file listings of ``name`` after its files changed."""
@@ -165,14 +175,6 @@ class Warehouse:
             return set()
         return decode_applied(self.properties(name).get(APPLIED_PROPERTY))
 
-    def pending(self, name: str) -> set[int]:
-        """Batch numbers of a run that began writing in place and did not finish."""
-        if self.kind(name) != "table":
-            return set()
-        props = self.properties(name)
-        return decode_applied(props.get(PENDING_PROPERTY)) - decode_applied(
-            props.get(APPLIED_PROPERTY))
-
     def _step(self, step: str, name: str) -> None:
         if self.hook is not None:
             self.hook(step, name)
@@ -481,18 +483,17 @@ class Warehouse:
     ) -> DataFrame:
         """Apply one run of ``source`` to the history table ``name``; returns the history.
 
-        The history is stored partitioned by ``scd_partition``: ``open`` holds the open
-        versions, and each run that closes versions writes them to its own partition
-        ``closed_<run time>``. A run reads the open partition (pruned scan) and the version
-        ids, and rewrites only the open partition plus its new closed partition, so its cost
-        follows the open versions and the batch, not the length of the history.
-
-        Order of the writes: a staging table holds the run's new open and closed rows; the
-        run is marked pending; the closed partition is written, then the open partition;
-        then the run is recorded and the mark cleared. A pending run is applied again on
-        restart: its closed partition is rewritten with the same rows, and if it had
-        completed it adds and closes nothing.
-        A run that adds or widens columns rewrites the whole history once.
+        The history is stored partitioned by ``scd_partition``: one partition holds the open
+        versions, and each run that closes versions writes them to a partition of its own. A run
+        reads the open partition (pruned scan) and the version ids, and writes only new open and
+        closed partitions, so its writes follow the open versions and the batch, not the length
+        of the history.
+
+        New partitions are written beside those in use. One change of a table property, which
+        also records the run, then makes them count; the old open partition is dropped last. A
+        run that stops or fails before that change leaves the history as it was, and its files
+        are overwritten by the next run.
+        A run that adds or widens columns rewrites the whole history once, by a swap.
         """
         self.recover(name)
         kind = self.kind(name)
@@ -500,18 +501,20 @@ class Warehouse:
             raise scd.SnapshotError(f"{name} is a view, not a history table")
         if kind is None:
             first = scd.initial(source, strategy, now).withColumn(
-                HISTORY_PARTITION, F.lit(OPEN_PARTITION))
-            self._publish(name, first, partition_by=[HISTORY_PARTITION], properties=properties)
+                HISTORY_PARTITION, F.lit(_run_partition("open", 0)))
+            self._publish(name, first, partition_by=[HISTORY_PARTITION],
+                          properties={**(properties or {}), HISTORY_RUN_PROPERTY: "0"})
             return self.read_history(name)
         stored = self.read(name)
-        label = "closed_" + now.strftime("%Y%m%d%H%M%S%f")
+        run = self._history_run(name) + 1
+        properties = {**(properties or {}), HISTORY_RUN_PROPERTY: str(run)}
         if HISTORY_PARTITION not in stored.columns:
             history = stored
             open_versions = stored.where(F.col(scd.SCD_VALID_TO).isNull())
         else:
             history = stored.drop(HISTORY_PARTITION)
-            open_versions = stored.where(F.col(HISTORY_PARTITION) == OPEN_PARTITION).drop(
-                HISTORY_PARTITION)
+            open_versions = stored.where(
+                F.col(HISTORY_PARTITION) == _run_partition("open", run - 1)).drop(HISTORY_PARTITION)
         change_set = scd.changes(open_versions, source, strategy, now, hard_deletes)
         change_set = change_set.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -525,8 +528,9 @@ class Warehouse:
                     whole = whole.withColumn("__ts_part", F.lit(None).cast("string"))
                 whole = whole.withColumn(
                     HISTORY_PARTITION,
-                    F.when(F.col(scd.SCD_VALID_TO).isNull(), F.lit(OPEN_PARTITION))
-                    .otherwise(F.coalesce(F.col("__ts_part"), F.lit(label))),
+                    F.when(F.col(scd.SCD_VALID_TO).isNull(), F.lit(_run_partition("open", run)))
+                    .when(F.col("__ts_part").startswith("closed_"), F.col("__ts_part"))
+                    .otherwise(F.lit(_run_partition("closed", run))),
                 ).drop("__ts_part")
                 payload = [c for c in whole.columns
                            if c not in scd.SCD_COLUMNS and c != HISTORY_PARTITION]
@@ -534,41 +538,32 @@ class Warehouse:
                               partition_by=[HISTORY_PARTITION], properties=properties)
                 return self.read_history(name)
             still_open, closed = scd.apply_to_open(open_versions, change_set, history)
-            self._publish_run(name, still_open, closed, label, history.columns, properties)
+            self._publish_run(name, still_open, closed, run, properties)
             return self.read_history(name)
         finally:
             change_set.unpersist()
 
-    def _publish_run(self, name, still_open, closed, label, columns, properties):
-        stage = name + STAGE_SUFFIX
-        rows = still_open.withColumn(HISTORY_PARTITION, F.lit(OPEN_PARTITION)).unionByName(
-            closed.withColumn(HISTORY_PARTITION, F.lit(label)))
-        try:
-            rows.write.format("parquet").mode("error").partitionBy(HISTORY_PARTITION) \
-                .saveAsTable(f"{self.database}.{stage}")
-        except Exception:
-            self._drop(stage)
-            raise
-        self._parts[stage] = [HISTORY_PARTITION]
-        self._step("staged", name)
-        staged = {v[0] for v in self._partition_values(stage, [HISTORY_PARTITION])}
-        if properties and APPLIED_PROPERTY in properties:
-            self._set_properties(name, {PENDING_PROPERTY: properties[APPLIED_PROPERTY]}, None)
-        cols = ", ".join(f"`{c}`" for c in columns)
-        for part in ([label] if label in staged else []) + [OPEN_PARTITION]:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.qualified(name)} "
-                f"PARTITION (`{HISTORY_PARTITION}` = {sql_string(part)}) "
-                f"SELECT {cols} FROM {self.qualified(stage)} "
-                f"WHERE `{HISTORY_PARTITION}` = {sql_string(part)}"
-            )
-            self._step("closed_written" if part == label else "open_written", name)
+    def _publish_run(self, name, still_open, closed, run, properties):
+        rows = still_open.withColumn(HISTORY_PARTITION, F.lit(_run_partition("open", run))).unionByName(
+            closed.withColumn(HISTORY_PARTITION, F.lit(_run_partition("closed", run))))
+        for kind in ("open", "closed"):  # what a stopped run may have left
+            self._drop_history_partition(name, kind, run)
+        with _session_setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            rows.write.insertInto(f"{self.database}.{name}", overwrite=True)
+        self._step("run_written", name)
         self._set_properties(name, properties, None)
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} UNSET TBLPROPERTIES IF EXISTS "
-                       f"({sql_string(PENDING_PROPERTY)})")
-        self._drop(stage)
+        self._step("run_published", name)
+        self._drop_history_partition(name, "open", run - 1)
         self.refresh(name)
 
+    def _drop_history_partition(self, name, kind, run):
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION "
+                       f"(`{HISTORY_PARTITION}` = {sql_string(_run_partition(kind, run))})")
+
+
+def _run_partition(kind: str, run: int) -> str:
+    return f"{kind}_{run:010d}"
+
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 

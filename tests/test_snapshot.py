@@ -138,7 +138,7 @@ def _partition_files(spark, wh, name):
 def test_later_runs_leave_closed_partitions_untouched(spark, wh):
     history(spark, wh, CHECK, runs=RUNS[:2])
     before = _partition_files(spark, wh, "h")
-    closed = [p for p in before if p != "scd_partition=open"]
+    closed = [p for p in before if p.startswith("scd_partition=closed")]
     assert closed, "the second run closed versions"
     history(spark, wh, CHECK, runs=RUNS[2:])
     after = _partition_files(spark, wh, "h")
@@ -146,20 +146,33 @@ def test_later_runs_leave_closed_partitions_untouched(spark, wh):
     assert "scd_partition" not in wh.read_history("h").columns
 
 
-def test_stop_between_partition_writes_then_restart(spark, wh):
+@pytest.mark.parametrize("at", ["run_written", "run_published"])
+def test_stopped_run_leaves_whole_history_then_restarts(spark, wh, at):
     class Stop(RuntimeError):
         pass
 
-    def stop_after_closed(step, name):
-        if step == "closed_written":
+    def stop(step, name):
+        if step == at:
             raise Stop()
 
     history(spark, wh, CHECK, runs=RUNS[:2])
-    wh.hook = stop_after_closed
+    before = versions(wh.read_history("h"))
+    full = versions(history(spark, job_warehouse(spark, "uninterrupted"), CHECK))
+    wh.hook = stop
     now, rows = RUNS[2]
     with pytest.raises(Stop):
         wh.snapshot("h", spark.createDataFrame(rows, SCHEMA), CHECK, now=now)
+    assert versions(wh.read_history("h")) == (before if at == "run_written" else full)
     wh.hook = None
     wh.snapshot("h", spark.createDataFrame(rows, SCHEMA), CHECK, now=now)
-    full = history(spark, job_warehouse(spark, "uninterrupted"), CHECK)
-    assert versions(wh.read_history("h")) == versions(full)
+    assert versions(wh.read_history("h")) == full
+
+
+def test_failed_run_leaves_whole_history(spark, wh):
+    history(spark, wh, CHECK, runs=RUNS[:2])
+    before = versions(wh.read_history("h"))
+    now, rows = RUNS[2]
+    bad = spark.createDataFrame(rows, SCHEMA).withColumn("id", F.when(F.col("id") != 2, F.col("id")))
+    with pytest.raises(Exception, match="NULL key"):
+        wh.snapshot("h", bad, CHECK, now=now)
+    assert versions(wh.read_history("h")) == before
