@@ -24,29 +24,42 @@ def _fields(schema: T.StructType) -> dict[str, T.StructField]:
     return {f.name.lower(): f for f in schema.fields}
 
 
+#: Decimal digits that hold every value of each integer type.
+_INT_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
+
+
+def _digits(t: T.DataType) -> tuple[int, int] | None:
+    """Digits before and after the point of an exact number type."""
+    if isinstance(t, T.DecimalType):
+        return t.precision - t.scale, t.scale
+    return (_INT_DIGITS[type(t)], 0) if type(t) in _INT_DIGITS else None
+
+
 def wider_type(stored: T.DataType, incoming: T.DataType) -> T.DataType:
-    """The narrowest type holding both, when ``incoming`` is a wider form of ``stored``.
+    """The narrowest type holding all values of both, when ``incoming`` may hold others.
 
-    Integers widen by size, decimals to the larger integer and fraction parts, float to
-    double, integers to a decimal that holds them. Anything else keeps the stored type:
-    widening never narrows and never changes a kind (text stays text).
+    Integers widen by size; integers and decimals to a decimal with the larger integer and
+    fraction parts; float, and integers that meet floating-point values, to double. If no type
+    holds the values of both, such as decimals that need over 38 digits, an error says so.
+    Anything else keeps the stored type: widening never narrows or truncates, and text stays text.
     """
     if type(stored) in _INT_RANK and type(incoming) in _INT_RANK:
         return incoming if _INT_RANK[type(incoming)] > _INT_RANK[type(stored)] else stored
-    if isinstance(stored, T.DecimalType) and isinstance(incoming, T.DecimalType):
-        scale = max(stored.scale, incoming.scale)
-        whole = max(stored.precision - stored.scale, incoming.precision - incoming.scale)
-        precision = min(38, whole + scale)
-        if precision == stored.precision and scale == stored.scale:
+    a, b = _digits(stored), _digits(incoming)
+    if a and b:
+        whole, scale = max(a[0], b[0]), max(a[1], b[1])
+        if (whole, scale) == a:
             return stored
-        return T.DecimalType(precision, scale)
+        if whole + scale > 38:
+            raise SchemaChangeError(
+                f"no type holds the values of both {stored.simpleString()} and {incoming.simpleString()}")
+        return T.DecimalType(whole + scale, scale)
     if isinstance(stored, T.FloatType) and isinstance(incoming, T.DoubleType):
         return incoming
-    if isinstance(stored, T.DecimalType) and type(incoming) in _INT_RANK:
-        digits = {1: 3, 2: 5, 3: 10, 4: 20}[_INT_RANK[type(incoming)]]
-        if stored.precision - stored.scale >= digits:
-            return stored
-        return T.DecimalType(min(38, digits + stored.scale), stored.scale)
+    if type(stored) in _INT_RANK and isinstance(incoming, (T.FloatType, T.DoubleType)):
+        if isinstance(stored, T.LongType):
+            raise SchemaChangeError(f"no type holds the values of both bigint and {incoming.simpleString()}")
+        return T.DoubleType()
     if isinstance(stored, T.VarcharType) and isinstance(incoming, T.VarcharType):
         return incoming if incoming.length > stored.length else stored
     if isinstance(stored, T.VarcharType) and isinstance(incoming, T.StringType):

@@ -90,11 +90,15 @@ def _version_id(strategy: Strategy, stamp: Column, side: str = "") -> Column:
 
 
 def initial(source: DataFrame, strategy: Strategy, now: _dt.datetime | Column | None = None) -> DataFrame:
-    """First run: every source row opens a version."""
+    """First run: every source row opens a version. A NULL key fails the plan."""
     stamp = _stamp(strategy, _now(now))
+    keyed = F.lit(True)
+    for k in as_key(strategy.key):
+        keyed &= F.col(f"`{k}`").isNotNull()
+    no_key = F.raise_error(F.lit("a source row has a NULL key")).cast("string")
     return source.select(
         *[F.col(f"`{c}`") for c in source.columns],
-        _version_id(strategy, stamp).alias(SCD_ID),
+        F.when(keyed, _version_id(strategy, stamp)).otherwise(no_key).alias(SCD_ID),
         stamp.alias(SCD_UPDATED_AT),
         stamp.alias(SCD_VALID_FROM),
         F.lit(None).cast("timestamp_ntz").alias(SCD_VALID_TO),

@@ -70,18 +70,18 @@ def _line_counts(lines: DataFrame) -> DataFrame:
 
 
 def build_all(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Load version 1 of every seed, then reload every version 2; one outcome row per seed."""
+    """Load each seed's first version, then reload every later one in order; a row per seed."""
     _, plan = _plan(lines)
-    outcomes = []
+    outcomes = {}
     for (name, version), cols in sorted(plan.items()):
-        if version == 1:
-            load(wh, lines, name, 1, cols)
-            outcomes.append([name, 1, "created", len(cols)])
-    for (name, version), cols in sorted(plan.items()):
-        if version == 2 and wh.kind(name) == "table":
-            done = reload(wh, lines, name, 2, cols)
-            row = next(o for o in outcomes if o[0] == name)
-            row[1], row[2] = (2, "reloaded") if done else (1, "reload_failed")
+        if name not in outcomes:
+            load(wh, lines, name, version, cols)
+            outcomes[name] = [name, version, "created", len(cols)]
+        elif reload(wh, lines, name, version, cols):
+            outcomes[name][1:3] = version, "reloaded"
+        else:
+            outcomes[name][2] = "reload_failed"
+    outcomes = [*outcomes.values()]
     report = wh.spark.createDataFrame(
         outcomes, "seed_name string, loaded_version int, outcome string, column_count int")
     counts = _line_counts(lines).withColumnRenamed("version", "loaded_version")
@@ -93,20 +93,21 @@ def build_all(wh: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 def full_refresh_all(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Replace every re-delivered seed with its version 2, types inferred again."""
+    """Replace every re-delivered seed with each later version in order, types inferred again."""
     _, plan = _plan(lines)
+    versions = {}
+    for name, version in sorted(plan):
+        versions.setdefault(name, []).append(version)
     done = []
-    for (name, version), cols in sorted(plan.items()):
-        if version == 2:
-            if (name, 1) in plan:
-                load(wh, lines, name, 1, plan[(name, 1)])
-            load(wh, lines, name, 2, cols)
-            kinds = ",".join(f"{f.name}:{f.dataType.simpleString()}"
-                             for f in wh.read(name).schema.fields)
-            done.append((name, kinds))
-    report = wh.spark.createDataFrame(done, "seed_name string, column_types string")
-    counts = _line_counts(lines).where(F.col("version") == 2).drop("version")
-    return report.join(counts, "seed_name", "left").select(
+    for name, all_versions in versions.items():
+        if all_versions == [1]:
+            continue
+        for version in all_versions:
+            load(wh, lines, name, version, plan[(name, version)])
+        kinds = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in wh.read(name).schema.fields)
+        done.append((name, all_versions[-1], kinds))
+    report = wh.spark.createDataFrame(done, "seed_name string, version int, column_types string")
+    return report.join(_line_counts(lines), ["seed_name", "version"], "left").select(
         "seed_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
         "column_types")
 

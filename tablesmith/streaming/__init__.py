@@ -2,9 +2,10 @@
 
 Each job is a Structured Streaming query whose ``foreachBatch`` applies a micro-batch to a
 stored table through :class:`~tablesmith.warehouse.Warehouse`. The stream's checkpoint records
-the consumed input; the table records the last micro-batch (epoch) it published, in the same
-swap as the data. A restarted query replays at most the last uncommitted epoch, and an epoch
-already published is skipped, so no input row is applied twice or lost.
+the consumed input; the table records the last micro-batch (epoch) it published and the stream
+it came from, in the same swap as the data. A restarted query replays at most the last
+uncommitted epoch, and an epoch already published is skipped, so no input row is applied twice
+or lost. A new checkpoint is a new stream: its epochs start anew and all its rows are applied.
 
 Micro-batches may cut the input anywhere, so each job works on what a micro-batch can hold:
 
@@ -12,7 +13,7 @@ Micro-batches may cut the input anywhere, so each job works on what a micro-batc
 * :func:`replace_stream`: an order's stored lines are replaced only by a *newer* image, and
   lines of the same image arriving in a later micro-batch are added to it;
 * :func:`history_stream`: rows wait in a buffer table until their run is complete (a later
-  run has started, or the input is drained), then the run is applied to the history.
+  run has started, or the caller says that the input has ended), then the run is applied.
 """
 
 from __future__ import annotations
@@ -30,12 +31,19 @@ from tablesmith.warehouse import APPLIED_PROPERTY, Warehouse, encode_applied
 EPOCH_PROPERTY = "tablesmith.stream_epoch"
 
 
-def _published_epoch(wh: Warehouse, name: str) -> int:
-    """The last epoch published with ``name``, after repairing a stopped swap."""
+def _stamp(batch: DataFrame, epoch: int) -> str:
+    """What a table records about a micro-batch: the stream, by the id its checkpoint keeps, and
+    the epoch."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}:{epoch}"
+
+
+def _is_published(wh: Warehouse, name: str, batch: DataFrame, epoch: int) -> bool:
+    """Whether ``name`` holds this micro-batch already, after repairing a stopped swap."""
     wh.recover(name)
     if wh.kind(name) != "table":
-        return -1
-    return int(wh.properties(name).get(EPOCH_PROPERTY, "-1"))
+        return False
+    stream, _, last = wh.properties(name).get(EPOCH_PROPERTY, "").rpartition(":")
+    return stream == _stamp(batch, epoch).rpartition(":")[0] and epoch <= int(last)
 
 
 def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]):
@@ -67,12 +75,12 @@ def merge_stream(
     keys = as_key(key)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if epoch <= _published_epoch(wh, name):
+        if _is_published(wh, name, batch, epoch):
             return
         newest = latest_row(batch, keys, order_by)
         wh.incremental(name, newest, unique_key=keys, strategy="merge", unique_source=True,
                        bucket_by=(buckets, keys) if buckets else None,
-                       properties={EPOCH_PROPERTY: str(epoch)})
+                       properties={EPOCH_PROPERTY: _stamp(batch, epoch)})
 
     _run(stream, checkpoint, handle)
     return wh.read(name)
@@ -97,11 +105,11 @@ def replace_stream(
     bucket_by = (buckets, [key]) if buckets else None
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if epoch <= _published_epoch(wh, name):
+        if _is_published(wh, name, batch, epoch):
             return
         incoming = latest_rows(batch, key, order_by)
         if wh.kind(name) != "table":
-            wh.table(name, incoming, properties={EPOCH_PROPERTY: str(epoch)},
+            wh.table(name, incoming, properties={EPOCH_PROPERTY: _stamp(batch, epoch)},
                      bucket_by=bucket_by)
             return
         stored = wh.read(name)
@@ -110,7 +118,7 @@ def replace_stream(
             F.col("__ts_newest").isNull() | (F.col(order_by) >= F.col("__ts_newest"))
         ).select(*stored.columns)
         wh.table(name, older.unionByName(incoming.select(*stored.columns)),
-                 properties={EPOCH_PROPERTY: str(epoch)}, bucket_by=bucket_by)
+                 properties={EPOCH_PROPERTY: _stamp(batch, epoch)}, bucket_by=bucket_by)
 
     _run(stream, checkpoint, handle)
     return wh.read(name)
@@ -125,12 +133,15 @@ def history_stream(
     run_time_column: str,
     checkpoint: str,
     hard_deletes: bool = False,
-) -> DataFrame:
+    ended: bool = False,
+) -> DataFrame | None:
     """Maintain a type-2 history from extract rows streamed run by run.
 
     A run is applied (``now`` = its run time) once it is complete: when a row of a later run
-    has arrived, or when the available input is drained. Rows of the run still arriving
-    wait in a buffer table published with the epoch, so a restart loses none of them.
+    has arrived, or when the input has ``ended``, which only the caller can know. Rows of the
+    run still arriving wait in a buffer table published with the epoch, so neither a restart
+    nor input that runs dry for a while loses any of them. Returns the history, or None before
+    its first run is complete.
     """
     buffer = name + "__ts_pending"
     keys = as_key(strategy.key)
@@ -151,7 +162,7 @@ def history_stream(
             applied.add(run_no)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if epoch <= _published_epoch(wh, buffer):
+        if _is_published(wh, buffer, batch, epoch):
             return
         pending = batch if wh.kind(buffer) != "table" else wh.read(buffer).unionByName(batch)
         last = pending.agg(F.max(run_column)).first()[0]
@@ -159,9 +170,9 @@ def history_stream(
             return
         apply_runs(pending, last)
         wh.table(buffer, pending.where(F.col(run_column) >= last),
-                 properties={EPOCH_PROPERTY: str(epoch)})
+                 properties={EPOCH_PROPERTY: _stamp(batch, epoch)})
 
     _run(stream, checkpoint, handle)
-    if wh.kind(buffer) == "table":
+    if ended and wh.kind(buffer) == "table":
         apply_runs(wh.read(buffer), None)
-    return wh.read_history(name)
+    return wh.read_history(name) if wh.kind(name) else None

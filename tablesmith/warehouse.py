@@ -499,6 +499,8 @@ class Warehouse:
         kind = self.kind(name)
         if kind == "view":
             raise scd.SnapshotError(f"{name} is a view, not a history table")
+        # Copies of a row collapse; two different rows for one key fail the run.
+        source = inc.distinct_by_key(source, inc.as_key(strategy.key))
         if kind is None:
             first = scd.initial(source, strategy, now).withColumn(
                 HISTORY_PARTITION, F.lit(_run_partition("open", 0)))
