@@ -110,8 +110,8 @@ def change_counts(history: DataFrame, run_list: DataFrame) -> DataFrame:
     )
 
 
-def tier_as_of(orders: DataFrame, history: DataFrame) -> DataFrame:
-    """Each order with the account version valid at the start of its order date.
+def tier_as_of(orders: DataFrame, history: DataFrame, *carry: str) -> DataFrame:
+    """Each order, with its ``carry`` columns and the account version valid when its date began.
 
     An equi join on the account with the interval test as join condition: an account has
     one version per change, so each order meets only its own account's few versions, and
@@ -122,13 +122,13 @@ def tier_as_of(orders: DataFrame, history: DataFrame) -> DataFrame:
         F.col(ACCOUNT_KEY).alias("__ts_h_account"), "tier", scd.SCD_ID,
         F.col(scd.SCD_VALID_FROM).alias("__ts_h_from"), F.col(scd.SCD_VALID_TO).alias("__ts_h_to"),
     )
-    o = orders.select("order_no", ACCOUNT_KEY, "order_date")
+    o = orders.select("order_no", ACCOUNT_KEY, "order_date", *carry)
     cond = (
         (F.col(ACCOUNT_KEY) == F.col("__ts_h_account"))
         & (F.col("__ts_h_from") <= t)
         & (F.col("__ts_h_to").isNull() | (t < F.col("__ts_h_to")))
     )
-    return o.join(h, cond, "left").select("order_no", ACCOUNT_KEY, "order_date", "tier", scd.SCD_ID)
+    return o.join(h, cond, "left").select(*o.columns, "tier", scd.SCD_ID)
 
 
 def overlapping_pairs(history: DataFrame) -> DataFrame:
@@ -248,6 +248,17 @@ def order_account_tier_asof(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tier_as_of(orders, hist)
 
 
+def account_tier_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current orders and their revenue by the tier the account had on the order date.
+
+    Orders without a known account, version or tier count under a NULL tier.
+    """
+    _, hist = _history(spark, sf_dir, "account_tier_revenue", TIMESTAMP)
+    orders = current_headers(read_table(spark, sf_dir, "order_headers"))
+    return tier_as_of(orders, hist, "order_total").groupBy("tier").agg(
+        F.count("*").alias("orders"), F.sum("order_total").alias("revenue"))
+
+
 def history_integrity_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Integrity tests on the history that closes missing accounts."""
     _, hist = _history(spark, sf_dir, "history_integrity_tests", CHECK, hard_deletes=True)
@@ -380,6 +391,15 @@ FROM o LEFT JOIN h ON h.account_no = o.account_no
   AND (h.scd_valid_to IS NULL OR CAST(o.order_date AS TIMESTAMP) < h.scd_valid_to)
 """
 
+ACCOUNT_TIER_REVENUE_SQL = f"""
+SELECT t.tier, count(*) AS orders, sum(o.order_total) AS revenue
+FROM ({TIER_AS_OF_SQL}) t
+JOIN (SELECT DISTINCT c.order_no, c.order_total FROM order_headers c
+      JOIN (SELECT order_no, max(batch_no) AS b FROM order_headers GROUP BY order_no) m
+        ON c.order_no = m.order_no AND c.batch_no = m.b) o ON o.order_no = t.order_no
+GROUP BY t.tier
+"""
+
 VERSION_HASH_SQL = f"""
 SELECT DISTINCT account_no, updated_at, {_HASH.format(t='updated_at')} AS version_id
 FROM account_extracts

@@ -60,6 +60,7 @@ BATCH_BY_BATCH = [
     (A.current_accounts, A.CURRENT_ACCOUNTS_SQL),
     (A.account_change_counts, A.ACCOUNT_CHANGE_COUNTS_SQL),
     (A.order_account_tier_asof, A.TIER_AS_OF_SQL),
+    (A.account_tier_revenue, A.ACCOUNT_TIER_REVENUE_SQL),
     (A.history_integrity_tests, A.HISTORY_INTEGRITY_TESTS_SQL),
 ]
 
