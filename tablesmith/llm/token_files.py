@@ -28,6 +28,8 @@ from tablesmith.session import read_table
 WORDS = 1_200_000
 #: Bytes of text encoded and handed on at a time.
 BLOCK = 1 << 22
+#: Marks that are encoded apart from the word they follow, if the tokenizer does so itself.
+MARKS = ".,;:!?$&#*()\""
 
 
 class WordEncoder:
@@ -48,11 +50,33 @@ class WordEncoder:
         self.by_word = {*both} == {a + b}
         special = [t.content.lower() for t in self.library.get_added_tokens_decoder().values()]
         self.special, self.folds_case = special, self._ids(["A"]) == [a]
+        marks, *marked = self._ids([MARKS, "a" + MARKS, "a b" + MARKS])
+        self.parts_marks = marked == [a + marks, a + b + marks]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encodes unseen words in one text, and cuts its ids where the words end."""
+        stems = {}
+        if self.parts_marks:
+            for w in words:
+                stem = w.rstrip(MARKS)
+                if len(stem) < len(w) and stem.lower()[-1:].isalpha() and not any(s in w.lower() for s in self.special):
+                    stems[w] = stem
+        parts = [w for w in words if w not in stems]
+        parts = {*parts, *stems.values(), *(w[len(s) :] for w, s in stems.items())}
+        parts = [w for w in parts if w not in self.known]
+        found = self.library.encode(" ".join(parts), add_special_tokens=False)
+        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) + 1)
+        size = np.dtype(self.dtype).itemsize
+        cuts = (size * np.searchsorted(starts, ends)).tolist()
+        ids = np.array(found.ids, self.dtype).tobytes()
+        self.known.update((w, ids[i:j]) for w, i, j in zip(parts, [0, *cuts], cuts))
+        self.known.update((w, self.known[s] + self.known[w[len(s) :]]) for w, s in stems.items())
+
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self._ids([text])[0]
@@ -65,7 +89,7 @@ class WordEncoder:
             if len(self.known) + len(new) > WORDS:
                 self.known.clear()
                 new = [*{*words}]
-            self.known.update(zip(new, self._ids(new)))
+            self._learn(new)
         return b"".join([self.known[w] for w in words])
 
 
