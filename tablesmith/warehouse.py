@@ -15,13 +15,15 @@ folder after a rename):
 
 Spark's file tables reject row-level ``MERGE``/``UPDATE``/``DELETE``, so each incremental run
 is a rewrite. A partitioned target is rewritten only in the partitions a run touches, through
-a dynamic partition overwrite from the staging table.
+a dynamic partition overwrite from the staging table. If a run stops within that overwrite, the
+next one finishes it from the staging table; until then readers may see both old and new partitions.
 """
 
 from __future__ import annotations
 
 import contextlib
 import datetime as _dt
+import json
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +39,10 @@ STRATEGIES = ("merge", "delete+insert", "insert_overwrite", "append")
 STAGE_SUFFIX = "__ts_stage"
 BACKUP_SUFFIX = "__ts_backup"
 APPLIED_PROPERTY = "tablesmith.applied"
+# On a staging table: it is complete, and its rows replace partitions of the target.
+REPLACES_PROPERTY = "tablesmith.replaces"
+# On a table: an append that may have stopped before its batch was recorded.
+APPENDING_PROPERTY = "tablesmith.appending"
 # Storage partition of history tables: "open" or "closed", and the number of the run that wrote it.
 HISTORY_PARTITION = "scd_partition"
 # The last run whose partitions count. Setting it is what publishes a run.
@@ -189,7 +195,8 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {self.qualified(name)}")
 
     def _rename(self, old: str, new: str, partitioned: bool) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
+        what = "VIEW" if self.kind(old) == "view" else "TABLE"
+        self.spark.sql(f"ALTER {what} {self.qualified(old)} RENAME TO {self.qualified(new)}")
         if old in self._parts:
             self._parts[new] = self._parts.pop(old)
         if old in self._buckets:
@@ -212,11 +219,13 @@ class Warehouse:
 
         A backup with no target means the run stopped after moving the target aside: the
         backup is the only copy and becomes the target again. A backup beside a target is a
-        leftover of a finished swap. A staging table is always an unfinished build.
+        leftover of a finished swap. A staging table is an unfinished build, unless it is marked as
+        replacing partitions: then the replacement is carried out to its end. An append that was
+        not recorded is recorded if its rows are there.
         """
         backup, stage = name + BACKUP_SUFFIX, name + STAGE_SUFFIX
         restored = False
-        if self.kind(backup) == "table":
+        if self.exists(backup):
             if self.exists(name):
                 self._drop(backup)
             else:
@@ -224,9 +233,30 @@ class Warehouse:
                 self._rename(backup, name, part)
                 restored = True
         if self.exists(stage):
-            self._drop(stage)
+            if REPLACES_PROPERTY in self.properties(stage):
+                self._replace_partitions(name)
+            else:
+                self._drop(stage)
+        if self.kind(name) == "table":
+            self._settle_append(name)
         return restored
 
+    def _settle_append(self, name: str) -> None:
+        pending = self.properties(name).get(APPENDING_PROPERTY)
+        if not pending:
+            return
+        pending = json.loads(pending)
+        self.refresh(name)
+        rows = self.read(name).count()
+        if rows == pending["rows_after"]:
+            self._set_properties(name, {**pending["properties"], APPENDING_PROPERTY: ""}, None)
+        elif rows == pending["rows_before"]:
+            self._set_properties(name, {APPENDING_PROPERTY: ""}, None)
+        else:
+            raise RuntimeError(
+                f"{name} has {rows} rows after a stopped append; {pending['rows_before']} (not appended) "
+                f"or {pending['rows_after']} (appended) were expected")
+
     # -- table, view, inline -----------------------------------------------------------
 
     def table(
@@ -279,15 +309,12 @@ class Warehouse:
     def _swap(self, name: str, stage: str, partitioned: bool) -> None:
         backup = name + BACKUP_SUFFIX
         kind = self.kind(name)
-        if kind == "view":
-            self.spark.sql(f"DROP VIEW {self.qualified(name)}")
-        elif kind == "table":
-            old_part = bool(self.partition_columns(name))
-            self._rename(name, backup, old_part)
+        if kind:
+            self._rename(name, backup, kind == "table" and bool(self.partition_columns(name)))
             self._step("target_moved", name)
         self._rename(stage, name, partitioned)
         self._step("swapped", name)
-        if kind == "table":
+        if kind:
             self._drop(backup)
         self.refresh(name)
 
@@ -326,6 +353,10 @@ class Warehouse:
         By position, as ``INSERT INTO ... SELECT`` does: the n-th column of ``df`` fills the
         n-th column of the table whatever its name. Otherwise columns match by name.
         """
+        self.recover(name)
+        return self._append(name, df, by_position)
+
+    def _append(self, name: str, df: DataFrame, by_position: bool) -> DataFrame:
         if self.kind(name) != "table":
             raise ValueError(f"{name} is not a stored table")
         target_cols = self.read(name).columns
@@ -337,6 +368,21 @@ class Warehouse:
         self.refresh(name)
         return self.read(name)
 
+    def _append_recorded(self, name: str, df: DataFrame, properties: dict[str, str]) -> DataFrame:
+        """Appends ``df`` and sets ``properties``, which tell later runs that it was applied.
+
+        Row counts noted beforehand let :meth:`recover` tell whether a stopped run got as far as
+        appending, so that its rows are neither lost nor doubled.
+        """
+        before = self.read(name).count()
+        pending = {"rows_before": before, "rows_after": before + df.count(), "properties": properties}
+        self._set_properties(name, {APPENDING_PROPERTY: json.dumps(pending)}, None)
+        self._step("append_noted", name)
+        self._append(name, df, by_position=False)
+        self._step("appended", name)
+        self._set_properties(name, {**properties, APPENDING_PROPERTY: ""}, None)
+        return self.read(name)
+
     # -- incremental -------------------------------------------------------------------
 
     def incremental(
@@ -387,9 +433,9 @@ class Warehouse:
 
         if (strategy == "append" or (strategy in ("merge", "delete+insert") and not keys)) \
                 and not schema_changed:
-            self.append(name, source, by_position=False)
-            self._set_properties(name, properties, None)
-            return self.read(name)
+            if properties:
+                return self._append_recorded(name, source, properties)
+            return self._append(name, source, by_position=False)
 
         def apply(t: DataFrame) -> DataFrame:
             if strategy == "merge":
@@ -445,25 +491,36 @@ class Warehouse:
             raise
         self._step("staged", name)
         kept = set(self._partition_values(stage, part_cols))
-        cols = ", ".join(f"`{c}`" for c in self.read(name).columns)
+        emptied = {tuple(_as_text(v) for v in t) for t in touched} - kept
+        todo = {"emptied": [list(v) for v in emptied], "properties": properties or {}}
+        self._set_properties(stage, {REPLACES_PROPERTY: json.dumps(todo)}, None)
+        self._step("replacing", name)
+        self._replace_partitions(name)
+        return self.read(name)
+
+    def _replace_partitions(self, name: str) -> None:
+        """Puts the staged partitions in place of the target's; may be repeated after a stop."""
+        stage = name + STAGE_SUFFIX
+        todo = json.loads(self.properties(stage)[REPLACES_PROPERTY])
+        part_cols = self.partition_columns(stage)
+        cols = ", ".join(f"`{c}`" for c in self.read(stage).columns)
         parts = ", ".join(f"`{c}`" for c in part_cols)
         with _session_setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION ({parts}) "
                 f"SELECT {cols} FROM {self.qualified(stage)}"
             )
-        emptied = {tuple(_as_text(v) for v in t) for t in touched} - kept
-        for values in emptied:
+        self._step("partitions_written", name)
+        for values in todo["emptied"]:
             spec = ", ".join(
                 f"`{c}` = {sql_string(DEFAULT_PARTITION if v is None else v)}"
                 for c, v in zip(part_cols, values)
             )
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({spec})")
-        self._set_properties(name, properties, None)
+        self._set_properties(name, todo["properties"], None)
+        self._step("partitions_recorded", name)
         self._drop(stage)
         self.refresh(name)
-        return self.read(name)
-
 
     # -- snapshot --------------------------------------------------------------------------
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.plans import seeds as D
 from tablesmith.sources import seed as sd
-from tablesmith.warehouse import BACKUP_SUFFIX, STAGE_SUFFIX
+from tablesmith.warehouse import APPLIED_PROPERTY, BACKUP_SUFFIX, STAGE_SUFFIX
 
 PEOPLE = [
     "id,name,city,score,active,born,seen_at,opens,zip,note",
@@ -194,3 +194,58 @@ def test_partitioned_merge_with_integer_partitions_drops_only_emptied_ones(spark
         (1, "A", 2), (2, "b", 2), (3, "c", 3)]
     parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {wh.qualified('t')}").collect())
     assert parts == ["p=2", "p=3"]
+
+
+class Stopped(Exception):
+    pass
+
+
+def stop_at(wanted):
+    def hook(step, name):
+        if step == wanted:
+            raise Stopped(step)
+
+    return hook
+
+
+@pytest.mark.parametrize("step", ["staged", "replacing", "partitions_written", "partitions_recorded"])
+def test_stopped_partitioned_merge_leaves_one_row_per_key(spark, wh, step):
+    df = spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, "c", 3)], "k int, v string, p int")
+    wh.table("t", df, partition_by=["p"])
+    batch = spark.createDataFrame([(1, "A", 2)], "k int, v string, p int")
+    run = lambda: wh.incremental("t", batch, unique_key="k", properties={APPLIED_PROPERTY: "7"})
+    wh.hook = stop_at(step)
+    with pytest.raises(Stopped):
+        run()
+    wh.hook = None
+    if 7 not in wh.applied("t"):
+        assert step == "staged"
+        run()
+    assert sorted(tuple(r) for r in wh.read("t").select("k", "v", "p").collect()) == [
+        (1, "A", 2), (2, "b", 2), (3, "c", 3)]
+    assert not wh.exists("t" + STAGE_SUFFIX)
+
+
+@pytest.mark.parametrize("step", ["append_noted", "appended"])
+def test_stopped_append_neither_loses_nor_doubles_rows(spark, wh, step):
+    wh.table("t", spark.createDataFrame([(1,)], "k int"))
+    run = lambda: wh.incremental("t", spark.createDataFrame([(2,), (2,)], "k int"), properties={APPLIED_PROPERTY: "7"})
+    wh.hook = stop_at(step)
+    with pytest.raises(Stopped):
+        run()
+    wh.hook = None
+    assert (7 in wh.applied("t")) == (step == "appended")
+    if step == "append_noted":
+        run()
+    assert sorted(r["k"] for r in wh.read("t").collect()) == [1, 2, 2] and wh.applied("t") == {7}
+
+
+def test_stop_while_a_table_replaces_a_view_keeps_the_view(spark, wh):
+    wh.table("src", spark.createDataFrame([(1,)], "x int"))
+    wh.view("t", f"SELECT x FROM {wh.qualified('src')}")
+    wh.hook = stop_at("target_moved")
+    with pytest.raises(Stopped):
+        wh.table("t", spark.createDataFrame([(5,)], "x int"))
+    wh.hook = None
+    assert wh.recover("t") and wh.kind("t") == "view" and wh.read("t").first()["x"] == 1
+    assert wh.table("t", spark.createDataFrame([(5,)], "x int")).first()["x"] == 5
