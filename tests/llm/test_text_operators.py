@@ -204,7 +204,7 @@ def test_token_files_round_trip(docs, none):
     assert token_files.written_and_read(none).count() == 0
 
 
-@pytest.mark.parametrize("text", ["A<|ENDOFTEXT|>b", "A <|endoftext|> b", "ΑΣ ΟΔΟΣ", "tab\tand\x1cmore", "İstanbul'S é"])
+@pytest.mark.parametrize("text", ["A<|ENDOFTEXT|>b", "A <|endoftext|> b", "ΑΣ ΟΔΟΣ", "tab\tand\x1cmore", "İstanbul'S é", "İ$,! x.'s é! b... c$."])
 def test_words_encode_like_whole_texts(text):
     tokenizer = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text(encoding="utf-8")
     encoder = token_files.WordEncoder(tokenizer, "<u2")
