@@ -144,13 +144,18 @@ def seed_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return full_refresh_all(job_warehouse(spark, "seed_full_refresh"), _lines(spark, sf_dir))
 
 
+def first_sites(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """The first delivery of the warehouse sites, loaded as a table."""
+    v1 = lines.where((F.col("seed_name") == SITES) & (F.col("version") == 1))
+    _, plan = _plan(v1)
+    return load(wh, lines, SITES, 1, plan[(SITES, 1)])
+
+
 def warehouse_revenue_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders and revenue per warehouse, named from the sites seed; published."""
     lines = _lines(spark, sf_dir)
     wh = job_warehouse(spark, "warehouse_revenue_table")
-    v1 = lines.where((F.col("seed_name") == SITES) & (F.col("version") == 1))
-    _, plan = _plan(v1)
-    sites = load(wh, lines, SITES, 1, plan[(SITES, 1)])
+    sites = first_sites(wh, lines)
     current = current_headers(read_table(spark, sf_dir, "order_headers"))
     per_wh = current.groupBy("warehouse").agg(
         F.count(F.lit(1)).alias("orders"),

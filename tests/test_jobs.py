@@ -10,6 +10,7 @@ from tablesmith.plans import accounts as A
 from tablesmith.plans import catalog as C
 from tablesmith.plans import headers as H
 from tablesmith.plans import lines as L
+from tablesmith.plans import sales
 from tablesmith.plans import seeds as D
 
 from .conftest import duck
@@ -62,6 +63,7 @@ BATCH_BY_BATCH = [
     (A.order_account_tier_asof, A.TIER_AS_OF_SQL),
     (A.account_tier_revenue, A.ACCOUNT_TIER_REVENUE_SQL),
     (A.history_integrity_tests, A.HISTORY_INTEGRITY_TESTS_SQL),
+    (sales.sales_fact_table, sales.SALES_FACTS_SQL),
 ]
 
 
