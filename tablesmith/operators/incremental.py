@@ -154,8 +154,8 @@ def merge(
     preds = as_predicates(predicates)
     if check:
         check_single_match(target, source, keys, preds)
-    updates = set(cols if update_columns is None else update_columns)
-    unknown = updates - set(cols)
+    updates = {c.lower() for c in (cols if update_columns is None else update_columns)}
+    unknown = updates - {c.lower() for c in cols}
     if unknown:
         raise ValueError(f"update columns not in the target: {sorted(unknown)}")
     cond = _match_condition(keys, preds)
@@ -163,7 +163,7 @@ def merge(
     joined = target.alias("target").join(src.alias("source"), cond, "left")
     kept = joined.selectExpr(*[
         (f"CASE WHEN source.{_MATCHED} IS NOT NULL THEN source.{_q(c)} ELSE target.{_q(c)} END"
-         if c in updates else f"target.{_q(c)}") + f" AS {_q(c)}"
+         if c.lower() in updates else f"target.{_q(c)}") + f" AS {_q(c)}"
         for c in cols
     ])
     inserted = (

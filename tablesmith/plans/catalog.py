@@ -2,7 +2,8 @@
 
 The system catalog of the source system arrives as two tables, ``sys_tables`` and
 ``sys_columns``. The report joins them into one documented row per column; the tests check
-that they agree with each other. Profiles scan stored tables: one aggregate per table gives
+that they agree with each other. The library's own databases are reported from the relations
+stored in them. Profiles scan stored tables: one aggregate per table gives
 the row count and every column's NULL count (and, approximately, its distinct count).
 """
 
@@ -12,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.operators import quality as q
-from tablesmith.session import read_table
+from tablesmith.operators import snapshot as scd
+from tablesmith.plans import accounts, headers, seeds
+from tablesmith.session import job_warehouse, read_table
+from tablesmith.sources import seed as sd
+from tablesmith.warehouse import BACKUP_SUFFIX, STAGE_SUFFIX, Warehouse
 
 TABLE_KEY = ["table_schema", "table_name"]
 PROFILED = ["order_headers", "order_lines", "account_extracts", "header_mirror", "seed_lines",
@@ -50,6 +55,36 @@ def catalog_report(tables: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
+def warehouse_report(wh: Warehouse) -> DataFrame:
+    """One row per column of every relation in the warehouse's database, with its descriptions.
+
+    Names, types and descriptions come from the catalog; one count per relation reads data.
+    Staging and backup tables, and the storage partition of histories, are left out.
+    """
+    names = [t.name for t in wh.spark.catalog.listTables(wh.database) if not t.isTemporary]
+    report = None
+    for name in sorted(n for n in names if not n.endswith((STAGE_SUFFIX, BACKUP_SUFFIX))):
+        rows = wh.read_history(name)
+        comment, comments = wh.descriptions(name)
+        columns = F.array(*[
+            F.struct(
+                F.lit(f.name.lower()).alias("column_name"), F.lit(i).alias("column_index"),
+                F.lit(f.dataType.simpleString()).alias("column_type"),
+                F.lit(comments.get(f.name.lower())).cast("string").alias("column_comment"),
+            )
+            for i, f in enumerate(rows.schema.fields, 1)
+        ])
+        part = rows.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(wh.kind(name)).alias("table_type"),
+            F.lit(comment).cast("string").alias("table_comment"),
+            F.lit(len(rows.columns)).alias("column_count"), "row_count", F.inline(columns),
+        )
+        report = part if report is None else report.union(part)
+    if report is None:
+        raise ValueError(f"database {wh.database} has no relations")
+    return report.orderBy("table_name", "column_index")
+
+
 def catalog_tests(tables: DataFrame, columns: DataFrame) -> DataFrame:
     """Column counts, orphan columns, dense positions and unique names; one row per test."""
     per_table = columns.groupBy(*TABLE_KEY).agg(
@@ -212,3 +247,29 @@ JOIN information_schema.columns c ON c.table_name = '{table}' AND c.column_name
 
 # Row and NULL counts per column of each profiled table, from DuckDB's own catalog.
 TABLE_PROFILE_SQL = " UNION ALL ".join(_profile_sql(t) for t in PROFILED)
+
+
+def warehouse_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The catalog of a database after merges, history runs, a seed load and a view, all run again."""
+    wh = job_warehouse(spark, "warehouse_catalog")
+    orders, extracts = read_table(spark, sf_dir, "order_headers"), read_table(spark, sf_dir, "account_extracts")
+    current, history, seed, view = "current_headers", accounts.HISTORY_TABLE, "sales_regions", "open_orders"
+    lines = read_table(spark, sf_dir, "seed_lines").where(F.col("seed_name") == seed)
+    plan = sd.column_plan(sd.infer_types(*sd.parse_lines(lines)))
+    first = min(plan)
+    columns = {
+        current: orders.columns,
+        history: [*extracts.columns, *scd.SCD_COLUMNS],
+        seed: [c.name for c in plan[first]],
+        view: orders.columns,
+    }
+    for name, names in columns.items():
+        wh.describe(name, f"It's {name}", {c: f"{name}'s {c.lower()}" for c in names})
+
+    headers.apply_header_batches(wh, current, orders)
+    accounts.build_history(wh, history, extracts, accounts.CHECK)
+    seeds.load(wh, lines, seed, first[1], plan[first])
+    seeds.reload(wh, lines, seed, first[1], plan[first])
+    for _ in range(2):
+        wh.view(view, f"SELECT * FROM {wh.qualified(current)} WHERE status = 'OPEN'")
+    return warehouse_report(wh)

@@ -98,6 +98,7 @@ class Warehouse:
         self.hook = hook
         self._parts: dict[str, list[str]] = {}
         self._buckets: dict[str, tuple[int, list[str]] | None] = {}
+        self._described: dict[str, tuple[str | None, dict[str, str]]] = {}
         where = f" LOCATION {sql_string(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
@@ -212,6 +213,41 @@ class Warehouse:
             body = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in props.items())
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({body})")
 
+    # -- descriptions ------------------------------------------------------------------
+
+    def descriptions(self, name: str) -> tuple[str | None, dict[str, str]]:
+        """The stored description of a relation, and those of its columns by lower-case name."""
+        if not self.exists(name):
+            return None, {}
+        fields = self.spark.table(self.qualified(name)).schema.fields
+        columns = {f.name.lower(): f.metadata["comment"] for f in fields if f.metadata.get("comment")}
+        return self.spark.catalog.getTable(f"{self.database}.{name}").description, columns
+
+    def describe(self, name: str, comment: str | None = None, columns: dict[str, str] | None = None) -> None:
+        """Describe a relation and its columns, for this and all later runs.
+
+        A stored table takes the descriptions at once; a view, and a relation that does not exist
+        yet, when it is next built. Runs keep the descriptions they find, so one call is enough.
+        """
+        columns = {k.lower(): v for k, v in (columns or {}).items()}
+        self._described[name] = (comment, columns)
+        if self.kind(name) != "table":
+            return
+        self._set_properties(name, None, comment)
+        stored = self.descriptions(name)[1]
+        for c in self.spark.table(self.qualified(name)).columns:
+            text = columns.get(c.lower())
+            if text is not None and text != stored.get(c.lower()):
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} ALTER COLUMN `{c}` COMMENT {sql_string(text)}")
+
+    def _next_descriptions(self, name, comment, columns) -> tuple[str | None, dict[str, str]]:
+        """Descriptions for a new build: those given, else declared, else stored."""
+        stored, stored_columns = self.descriptions(name)
+        declared, declared_columns = self._described.get(name, (None, {}))
+        given = {k.lower(): v for k, v in (columns or {}).items()}
+        comment = next((c for c in (comment, declared, stored) if c is not None), None)
+        return comment, {**stored_columns, **declared_columns, **given}
+
     # -- recovery ----------------------------------------------------------------------
 
     def recover(self, name: str) -> bool:
@@ -282,13 +318,15 @@ class Warehouse:
                  properties=None, bucket_by=None) -> DataFrame:
         """Stage and swap, for callers that have already repaired ``name``."""
         stage = name + STAGE_SUFFIX
+        comment, column_comments = self._next_descriptions(name, comment, column_comments)
         if column_comments:
-            lowered = {k.lower(): v for k, v in column_comments.items()}
             df = df.select(*[
-                F.col(f"`{c}`").alias(c, metadata={"comment": lowered[c.lower()]})
-                if c.lower() in lowered else F.col(f"`{c}`")
-                for c in df.columns
+                F.col(f"`{f.name}`").alias(f.name, metadata={**f.metadata, "comment": column_comments[f.name.lower()]})
+                if f.name.lower() in column_comments else F.col(f"`{f.name}`")
+                for f in df.schema.fields
             ])
+        if bucket_by:  # one task writes each bucket, so there are no more files than buckets
+            df = df.repartition(int(bucket_by[0]), *[F.col(f"`{c}`") for c in bucket_by[1]])
         writer = df.write.format("parquet").mode("error")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -322,10 +360,16 @@ class Warehouse:
         """Store ``sql`` as a view named ``name``, replacing a view or a table.
 
         The query is analysed before anything is dropped, so an invalid query leaves the old
-        relation. A stored view reads catalog tables by name, so it follows later swaps.
+        relation. A stored view reads catalog tables by name, so it follows later swaps. It takes
+        the descriptions declared by :meth:`describe`, or keeps those of the relation it replaces.
+        Columns without one have the description of the column that they select.
         """
-        self.spark.sql(sql).schema
+        names = self.spark.sql(sql).columns
         self.recover(name)
+        comment, comments = self._next_descriptions(name, None, None)
+        columns = ", ".join(
+            f"`{c}`" + (f" COMMENT {sql_string(comments[c.lower()])}" if c.lower() in comments else "") for c in names)
+        about = f" COMMENT {sql_string(comment)}" if comment is not None else ""
         backup = name + BACKUP_SUFFIX
         moved = False
         if self.kind(name) == "table":
@@ -333,7 +377,7 @@ class Warehouse:
             self._rename(name, backup, part)
             moved = True
         try:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {sql}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} ({columns}){about} AS {sql}")
         except Exception:
             if moved:
                 self._rename(backup, name, bool(self.partition_columns(backup)))
