@@ -28,6 +28,11 @@ _WORD = re.compile(r"\w+")
 BLOCK = 20_000_000
 
 
+def _word_hash(word: str) -> int:
+    """Never 0, which stands for words that no item has."""
+    return xxhash.xxh3_64_intdigest(word) | 1
+
+
 def _simhashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """The SimHash of every ``length`` consecutive shingle hashes."""
     bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
@@ -50,7 +55,7 @@ class Benchmark:
         edges = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
         self.blocks = [(np.uint64(a), np.uint64((1 << b - a) - 1)) for a, b in zip(edges, edges[1:])]
         words = [(item, _WORD.findall(text.lower())) for item, text in items]
-        self.words = {w: xxhash.xxh3_64_intdigest(w) | 1 for _, ws in words for w in ws}
+        self.words = {w: _word_hash(w) for _, ws in words for w in ws}
         self.by_length = defaultdict(list)
         for item, ws in words:
             if ws:
@@ -101,9 +106,9 @@ class Benchmark:
     def search(self, text: str, least: float) -> list[tuple[int, float, int, int]]:
         """(item, similarity, first word, words) of the best window for each item found."""
         found = _WORD.findall(text.lower())
-        # A word that no item has breaks every shingle, so it needs no hash of its own.
+        # To find shared shingles, words that no item has need no hash; SimHashes count them too.
         words = np.fromiter((self.words.get(w, 0) for w in found), np.uint64, len(found))
-        known = np.concatenate([[0], np.cumsum(words != 0)])
+        known, hashed = np.concatenate([[0], np.cumsum(words != 0)]), False
         best: dict[int, tuple[float, int, int]] = {}
         for size, lengths in self.lengths.items():
             if len(words) < size:
@@ -117,7 +122,12 @@ class Benchmark:
                     places[length].append(place)
             for length, hits in places.items():
                 n = length - size + 1
-                for start in self._starts(np.array(hits), n, len(shingles), least):
+                starts = self._starts(np.array(hits), n, len(shingles), least)
+                if starts and not hashed:
+                    for i in np.flatnonzero(words == 0).tolist():
+                        words[i] = _word_hash(found[i])
+                    shingles, hashed = self._shingles(words, size), True
+                for start in starts:
                     window = shingles[start : start + n]
                     for i in self._near(_simhashes(window, n)[0], length):
                         item, own, _ = self.by_length[length][i]

@@ -178,6 +178,14 @@ def test_benchmark_items_are_found(spark, docs, none):
     assert decontamination.without_benchmark(docs, items.where("false")).count() == len(TEXTS)
 
 
+def test_foreign_words_after_a_cut_item_hide_nothing():
+    for k in range(20):
+        item = [f"item{k}x{i}" for i in range(204)]  # 200 shingles, of which the text holds 180
+        known = decontamination.Benchmark([(k, " ".join(item))], 5, 20)
+        text = " ".join([*item[:184], *(f"foreign{i}" for i in range(300))])
+        assert [m[:3] for m in known.search(text, 0.8)] == [(k, 180 / 220, 0)]
+
+
 def test_token_counts_fill_a_cache(spark, docs, none):
     import sentencepiece
 
