@@ -1,7 +1,8 @@
 """Finds benchmark items in documents, so that no model is trained on its own test.
 
 A document is compared in windows of an item's length, at every place where it shares a word
-shingle with the benchmark; elsewhere no window can be similar. Each window gets a SimHash, which
+shingle with the benchmark; elsewhere no window can be similar. A document shorter than the item is
+one window. Each window gets a SimHash, which
 is held against those of the items of that length. Both are cut into one block more than the
 differing bits allowed, so that at least one block of any close pair is equal: items are looked up
 by their blocks, and none within the distance is missed. Candidates are then verified by their
@@ -93,14 +94,15 @@ class Benchmark:
 
     @staticmethod
     def _starts(hits: np.ndarray, n: int, total: int, least: float) -> list[int]:
-        """Where windows of n shingles hold enough of the ``hits`` to be similar to an item.
+        """Where windows hold enough of the ``hits`` to be similar to an item of n shingles.
 
-        Two lists of n with a similarity s share at least 2s / (1 + s) of them.
+        Windows have n shingles too, or all of the text's if it has fewer. Lists of m and n
+        shingles with a similarity s share s / (1 + s) * (m + n) of them.
         """
-        needed = 2 * least / (1 + least) * n - 1e-9
+        needed = least / (1 + least) * (min(n, total) + n) - 1e-9
         if len(hits) < needed:
             return []
-        starts = np.unique(np.clip(hits[:, None] - np.arange(n), 0, total - n)) if total >= n else np.zeros(0, int)
+        starts = np.unique(np.clip(hits[:, None] - np.arange(n), 0, max(0, total - n)))
         return starts[np.searchsorted(hits, starts + n) - np.searchsorted(hits, starts) >= needed].tolist()
 
     def search(self, text: str, least: float) -> list[tuple[int, float, int, int]]:
@@ -129,11 +131,11 @@ class Benchmark:
                     shingles, hashed = self._shingles(words, size), True
                 for start in starts:
                     window = shingles[start : start + n]
-                    for i in self._near(_simhashes(window, n)[0], length):
+                    for i in self._near(_simhashes(window, len(window))[0], length):
                         item, own, _ = self.by_length[length][i]
                         score = weighted_similarity(window, own)
                         if score >= least and score > best.get(item, (0,))[0]:
-                            best[item] = (score, start, length)
+                            best[item] = (score, start, len(window) + size - 1)
         return [(item, *match) for item, match in sorted(best.items())]
 
 

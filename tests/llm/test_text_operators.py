@@ -186,6 +186,12 @@ def test_foreign_words_after_a_cut_item_hide_nothing():
         assert [m[:3] for m in known.search(text, 0.8)] == [(k, 180 / 220, 0)]
 
 
+def test_texts_shorter_than_an_item_are_compared_whole():
+    known = decontamination.Benchmark([(1, " ".join(WORDS[:38]))], 5, 20)
+    assert known.search(" ".join(WORDS[:37]), 0.8) == [(1, 33 / 34, 0, 37)]
+    assert known.search(" ".join(WORDS[:31]), 0.8) == [] and known.search("word1", 0.8) == []
+
+
 def test_token_counts_fill_a_cache(spark, docs, none):
     import sentencepiece
 
