@@ -167,6 +167,20 @@ def test_trusted_contexts_reveal_unknown_identifiers(spark):
     assert [(r.doc_id, r.other[0].value) for r in found] == [(8, "XK-4471-22")]
 
 
+def test_labels_reveal_values_of_any_form(spark):
+    names = ["Schmidt", "Ito", "Okoro", "Silva"]
+    texts = [f"{n} Email: {n.lower()}@mail.example\nPhone +1 988 555 240{i}" for i, n in enumerate(names)]
+    texts += ["Email: anna (at) mail (dot) example", "😀 Weber\tEmail:\thanna, who", "Phone 98 85 55", "a Phone rings", None]
+    texts += [f"contact\nme\tunder user{i}@mail.example" for i in range(4)] + ["contact me under hanna"]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = personal_data.find_personal_data(df, {"doc_id": F.col("doc_id")}).collect()
+    assert len(found) == len(texts)
+    assert {(r.doc_id, s.value) for r in found for s in r.other} == {
+        (4, "anna (at) mail (dot) example"), (5, "hanna,"), (6, "98 85 55"), (13, "hanna")
+    }
+    assert all(texts[r.doc_id][s.start : s.end] == s.value for r in found for s in r.other)
+
+
 def test_benchmark_items_are_found(spark, docs, none):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (2, " ".join(WORDS[300:340])), (3, None), (4, "")], "item_id long, text string")
     found = decontamination.find_benchmark_items(docs, items)
