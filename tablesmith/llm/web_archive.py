@@ -106,9 +106,12 @@ def _parse(data: bytes, at: int) -> tuple[dict, int] | None:
         return None
     http, _, payload = data[start:end].partition(b"\r\n\r\n")
     size = re.search(rb"(?im)^content-length:\s*(\d+)", http)
-    kind, digest = head.get("warc-type"), head.get("warc-payload-digest", "").removeprefix("sha1:")
-    if kind == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-        return None
+    kind, digest = head.get("warc-type"), head.get("warc-payload-digest")
+    if digest and digest.lower().startswith("sha1:"):  # optional, and of any algorithm
+        digest = digest[5:]
+        sha1 = hashlib.sha1(payload)
+        if kind == "response" and digest.upper() not in (base64.b32encode(sha1.digest()).decode(), sha1.hexdigest().upper()):
+            return None
     return {
         "kind": kind, "record_id": head.get("warc-record-id"), "uri": head.get("warc-target-uri"),
         "payload_bytes": int(size[1]) if size else len(payload), "payload_digest": digest,
@@ -151,6 +154,7 @@ def salvage(data: bytes) -> Iterator[dict]:
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """The records and gaps of all archives below ``path``, one row each.
 
+    Every file counts as an archive, in subfolders too, unless its name starts with ``_`` or ``.``.
     ``offset`` and ``length`` give the place of a record's gzip member, or of a gap, in its file.
     Without ``payloads`` that column is NULL, which saves carrying the pages.
     """
@@ -161,7 +165,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
             for file, data in zip(b["path"], b["content"]):
                 rows, size = [], 0
                 for r in salvage(data):
-                    rows.append(r | {"file": file} | ({} if payloads else {"payload": None}))
+                    rows.append(dict.fromkeys(columns) | r | {"file": file} | ({} if payloads else {"payload": None}))
                     size += len(rows[-1].get("payload") or b"")
                     if size > 1 << 25 or len(rows) == 5000:
                         yield pd.DataFrame(rows, columns=columns)
@@ -169,7 +173,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                 if rows:
                     yield pd.DataFrame(rows, columns=columns)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.select("path", "content").mapInPandas(run, RECORD)
 
 

@@ -252,6 +252,20 @@ def test_archives_round_trip(spark):
     assert len(got) == 4 and got["<urn:page:3>"].payload_bytes == 0
 
 
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    record = web_archive._record("response", "1", "http://a", b"page", None, "2024-01-01T00:00:00Z")
+    plain = zlib.decompress(record, 31)
+    folder = tmp_path / "crawl" / "day1"
+    folder.mkdir(parents=True)
+    (tmp_path / "crawl" / "a.warc.gz").write_bytes(record)
+    (folder / "b.warc").write_bytes(re.sub(rb"WARC-Payload-Digest: .*\r\n", b"", plain))
+    (folder / "c.warc").write_bytes(re.sub(rb"sha1:\w+", b"sha1:" + b"A" * 32, plain))  # deliberately wrong digest
+    got = web_archive.read_archives(spark, str(tmp_path / "crawl")).collect()
+    assert {(r.file.rsplit("/", 1)[1], r.kind, r.payload and bytes(r.payload)) for r in got} == {
+        ("a.warc.gz", "response", b"page"), ("b.warc", "response", b"page"), ("c.warc", "gap", None)
+    }
+
+
 def test_damaged_archives_are_salvaged():
     records = [web_archive._record("response", str(i), "u", b"page %d" % i * 50, None, "2024-01-01T00:00:00Z") for i in range(4)]
     damaged = bytearray(b"".join(records))
