@@ -26,23 +26,30 @@ from tablesmith.llm.common import staged, text_or_empty
 from tablesmith.session import read_table
 
 #: Tokens of a block, unless a single document has more.
-BLOCK = 300_000
+BLOCK = 200_000
 #: Tokens whose words and pairs are added up in one task.
-SHARE = 6_000_000
+SHARE = 2_000_000
 #: One of so many learned texts is held back to find the weights.
 HELD_BACK = 10
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 _END = xxhash.xxh3_64_intdigest(b"\n")  # no word has a line break
-_BLOCKS = "block long, held_back boolean, ids array<long>, learned binary, sizes binary, words binary, tokens binary, n_learned long"
+_BLOCKS = "block long, held_back boolean, ids array<long>, learned binary, sizes binary, highs binary, lows binary, tokens binary, n_learned long"
 _SCORES = "id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def _packed(counts: np.ndarray) -> bytes:
-    """Whole numbers in the smallest type that holds them all; their number tells it on reading."""
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+def _packed(numbers: np.ndarray, width: int = 0) -> bytes:
+    """Whole numbers in ``width`` bytes, or as many as the largest needs: first all lowest bytes, then
+    all second ones and so on, as small numbers compress well that way."""
+    width = width or max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _unpacked(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(data, f"<u{len(data) // n}") if n else np.zeros(0, np.uint8)
+    """``n`` numbers as :func:`_packed` wrote them."""
+    out = np.zeros((n, 8), np.uint8)
+    if n:
+        out[:, : len(data) // n] = np.frombuffer(data, np.uint8).reshape(-1, n).T
+    return out.reshape(-1).view("<u8")
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -60,7 +67,8 @@ def _blocks(docs: DataFrame) -> DataFrame:
             words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
             n = int(sizes[np.array(learned)].sum())
             open_blocks[held_back] = []
-            row = (number, held_back, list(ids), np.array(learned).tobytes(), sizes.tobytes(), words.tobytes(), _packed(tokens), n)
+            halves = (words >> np.uint64(32)).astype("<u4").tobytes(), words.astype("<u4").tobytes()
+            row = (number, held_back, list(ids), np.array(learned).tobytes(), sizes.tobytes(), *halves, _packed(tokens), n)
             return pd.DataFrame([row], columns=[c.split()[0] for c in _BLOCKS.split(", ")])
 
         held = {False: 0, True: 0}
@@ -82,35 +90,47 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
 
 class Block:
-    """A block's distinct words and pairs, and where they occur."""
+    """A block's distinct words and pairs, and where they occur.
+
+    Which task answers for a word or pair follows from the upper halves of the words' hashes, so the
+    lower halves are only needed to ask.
+    """
 
     def __init__(self, row, parts: int):
         self.sizes = np.frombuffer(row.sizes, np.int64)
-        self.words = np.frombuffer(row.words, np.uint64)
+        highs = np.frombuffer(row.highs, "<u4").astype(np.uint64)
+        self.n_words = len(highs)
         self.tokens = _unpacked(row.tokens, int(self.sizes.sum())).astype(np.int64)
-        before = np.concatenate(([np.searchsorted(self.words, np.uint64(_END))], self.tokens[:-1]))
-        pairs, self.pair_of = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
-        self.first, self.second = np.divmod(pairs, len(self.words))
-        mixed = (self.words[self.first] ^ (self.words[self.first] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
-        hashes = np.concatenate((self.words, mixed + self.words[self.second]))
-        # Questions in the order of the tasks that answer them, and where each task's start.
-        part = ((hashes ^ (hashes >> np.uint64(32))) % np.uint64(parts)).astype(np.int64)
+        before = np.concatenate((self.tokens[-1:], self.tokens[:-1]))  # every text ends in the same token
+        pairs, self.pair_of = np.unique(before * self.n_words + self.tokens, return_inverse=True)
+        self.first, self.second = np.divmod(pairs, self.n_words)
+        pair = (highs[self.first] * _MIX + highs[self.second]) * _MIX >> np.uint64(32)
+        part = (np.concatenate((highs, pair)) % np.uint64(parts)).astype(np.int64)
+        # Questions in the order of the tasks that answer them, words first, and where each task's start.
         self.order = np.argsort(part, kind="stable")
-        self.hashes, self.parts = hashes[self.order], part[self.order]
+        self.parts = part[self.order]
         self.starts = np.flatnonzero(np.diff(self.parts, prepend=-1))
+        self.stops = np.append(self.starts[1:], len(part))
+
+    def hashes(self, row) -> np.ndarray:
+        """What tells the questions apart: 64 bits of a word, and 40 of a pair."""
+        words = np.frombuffer(row.highs, "<u4").astype(np.uint64) << np.uint64(32) | np.frombuffer(row.lows, "<u4")
+        pairs = (words[self.first] ^ words[self.first] >> np.uint64(29)) * _MIX + words[self.second]
+        pairs = (pairs ^ pairs >> np.uint64(32)) * _MIX >> np.uint64(24)
+        return np.concatenate((words, pairs))[self.order]
 
     def occurrences(self, learned: np.ndarray) -> np.ndarray:
         """How often each question's word or pair occurs in the texts that are ``learned``."""
         counted = np.repeat(learned, self.sizes).astype(float)
-        counts = [np.bincount(self.tokens, counted, len(self.words)), np.bincount(self.pair_of, counted, len(self.first))]
+        counts = [np.bincount(self.tokens, counted, self.n_words), np.bincount(self.pair_of, counted, len(self.first))]
         return np.concatenate(counts).astype(np.int64)[self.order]
 
     def answers(self, found: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Counts of the block's words and pairs, from the answers of each part."""
         counts = np.zeros(len(self.order), np.int64)
-        for start, stop in zip(self.starts, [*self.starts[1:], len(self.order)]):
+        for start, stop in zip(self.starts, self.stops):
             counts[self.order[start:stop]] = _unpacked(found[int(self.parts[start])], stop - start)
-        return counts[: len(self.words)], counts[len(self.words) :]
+        return counts[: self.n_words], counts[self.n_words :]
 
 
 def _counts(blocks: DataFrame, parts: int) -> DataFrame:
@@ -123,40 +143,42 @@ def _counts(blocks: DataFrame, parts: int) -> DataFrame:
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for r in b.itertuples():
-                block = Block(r, parts)
-                own = block.occurrences(np.frombuffer(r.learned, bool))
-                is_word = block.order < len(block.words)
-                rows = []
-                for start, stop in zip(block.starts, [*block.starts[1:], len(own)]):
-                    words = int(is_word[start:stop].sum())  # they come before the pairs
-                    rows.append((r.block, r.held_back, block.parts[start], words, block.hashes[start:stop].tobytes(), _packed(own[start:stop])))
-                yield pd.DataFrame(rows, columns=["block", "held_back", "part", "words", "hashes", "own"])
+                block, rows = Block(r, parts), []
+                own, hashes = block.occurrences(np.frombuffer(r.learned, bool)), block.hashes(r)
+                n_words = np.add.reduceat(block.order < block.n_words, block.starts, dtype=np.int64)
+                for start, stop, n in zip(block.starts, block.stops, n_words):
+                    asked = _packed(hashes[start : start + n], 8), _packed(hashes[start + n : stop], 5), _packed(own[start:stop])
+                    rows.append((r.block, r.held_back, block.parts[start], *asked))
+                yield pd.DataFrame(rows, columns=["block", "held_back", "part", "words", "pairs", "own"])
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        asked = asked.sort_values("block")
-        hashes = [np.frombuffer(h, np.uint64) for h in asked["hashes"]]
-        ends = np.cumsum([len(h) for h in hashes])
-        own = np.concatenate([_unpacked(o, len(h)).astype(float) for o, h in zip(asked["own"], hashes)])
-        back = np.repeat(asked["held_back"].to_numpy(bool), [len(h) for h in hashes])
-        distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
-        total = np.bincount(place, own).astype(np.int64)
-        counted = np.bincount(place, np.where(back, 0, own)).astype(np.int64)
-        is_word = np.zeros(len(distinct), bool)
-        out = []
-        for r, start, stop in zip(asked.itertuples(), [0, *ends[:-1]], ends):
-            at = place[start:stop]
-            is_word[at[: r.words]] = True
-            out.append([r.block, r.part, _packed(total[at]), _packed(counted[at]) if r.held_back else None, 0])
-        out[0][-1] = int((is_word & (total > 0)).sum())
-        return pd.DataFrame(out, columns=["block", "part", "total", "counted", "known"])
-
-    asked = blocks.mapInPandas(ask, "block long, held_back boolean, part long, words long, hashes binary, own binary")
+        sizes = np.array([(len(w) // 8, len(p) // 5) for w, p in zip(asked["words"], asked["pairs"])])
+        own = [_unpacked(o, n) for o, n in zip(asked["own"], sizes.sum(axis=1))]
+        back, known, counts = asked["held_back"].to_numpy(bool), 0, []
+        for kind, column, its in ((0, "words", [o[:n] for o, (n, _) in zip(own, sizes)]), (1, "pairs", [o[n:] for o, (n, _) in zip(own, sizes)])):
+            hashes = np.concatenate([_unpacked(h, n) for h, n in zip(asked[column], sizes[:, kind])])
+            distinct, place = np.unique(hashes, return_inverse=True)
+            its = np.concatenate(its).astype(float)
+            total = np.bincount(place, its, len(distinct))
+            counted = total - np.bincount(place, np.where(np.repeat(back, sizes[:, kind]), its, 0), len(distinct))
+            known = int((total > 0).sum()) if kind == 0 else known
+            cuts = np.cumsum(sizes[:-1, kind])
+            counts.append([np.split(c[place].astype(np.int64), cuts) for c in (total, counted)])
+        (words, words_counted), (pairs, pairs_counted) = counts
+        joined = lambda a, b: _packed(np.concatenate((a, b)))
+        return pd.DataFrame({
+            "block": asked["block"], "part": asked["part"], "total": list(map(joined, words, pairs)),
+            "counted": [joined(w, p) if b else None for w, p, b in zip(words_counted, pairs_counted, back)],
+            "known": [known] + [0] * (len(asked) - 1),
+        })
+
+    asked = blocks.mapInPandas(ask, "block long, held_back boolean, part long, words binary, pairs binary, own binary")
     return asked.groupBy("part").applyInPandas(answer, "block long, part long, total binary, counted binary, known long")
 
 
 def _answered(blocks: DataFrame, answers: DataFrame, column: str) -> DataFrame:
     by_block = answers.groupBy("block").agg(F.collect_list("part").alias("parts"), F.collect_list(column).alias("counts"))
-    return blocks.join(by_block, "block")
+    return blocks.drop("lows").join(by_block, "block")
 
 
 def _estimates(block: Block, words: np.ndarray, pairs: np.ndarray, n: int, v: int) -> tuple[np.ndarray, np.ndarray]:
