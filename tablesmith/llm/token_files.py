@@ -187,7 +187,9 @@ def read_tokens(spark: SparkSession, path: str, dtype: str = "<u2") -> DataFrame
                     yield pd.DataFrame({"id": doc, "start": start + base, "n_tokens": n, "ids_crc32": crc})
 
     files = token_files(spark, path, dtype)
-    return files.repartition("part").mapInPandas(run, "id long, start long, n_tokens long, ids_crc32 long")
+    # With a number, as Spark would put so short a list into one task.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(parts).mapInPandas(run, "id long, start long, n_tokens long, ids_crc32 long")
 
 
 def written_and_read(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", end_id: int = 1) -> DataFrame:
