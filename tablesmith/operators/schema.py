@@ -67,6 +67,35 @@ def wider_type(stored: T.DataType, incoming: T.DataType) -> T.DataType:
     return stored
 
 
+#: Where Spark keeps the declared length of a text column, whose type is plain text in a plan.
+_SIZED = "__CHAR_VARCHAR_TYPE_STRING"
+
+
+def text_lengths(schema: T.StructType) -> dict[str, int]:
+    """The declared length of each text column that has one, by lower-case name."""
+    sized = {f.name.lower(): f.metadata.get(_SIZED, "") for f in schema.fields}
+    return {c: int(t.split("(")[1].rstrip(")")) for c, t in sized.items() if t.startswith(("varchar(", "char("))}
+
+
+def with_text_lengths(df: DataFrame, lengths: dict[str, int]) -> DataFrame:
+    """``df`` with text columns, by lower-case name, to be stored as ``varchar`` of these lengths."""
+    if not lengths or text_lengths(df.schema) == lengths:
+        return df
+    return df.select(*[
+        F.col(f"`{f.name}`").alias(f.name, metadata={**f.metadata, _SIZED: f"varchar({lengths[f.name.lower()]})"})
+        if f.name.lower() in lengths else F.col(f"`{f.name}`") for f in df.schema.fields
+    ])
+
+
+def measured_lengths(df: DataFrame, columns: list[str]) -> dict[str, int]:
+    """Lengths that hold the text columns' values: their longest one in UTF-8 bytes, but at least 16;
+    64 for a column without values."""
+    if not columns:
+        return {}
+    longest = df.agg(*[F.max(F.octet_length(F.col(f"`{c}`"))).alias(c) for c in columns]).first()
+    return {c.lower(): 64 if n is None else max(16, n) for c, n in zip(columns, longest)}
+
+
 def widen_plan(target: T.StructType, source: T.StructType) -> dict[str, T.DataType]:
     """Target columns (by target name) whose type must widen to take the batch's values."""
     src = _fields(source)

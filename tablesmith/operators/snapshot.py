@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ SCD_UPDATED_AT = "scd_updated_at"
 SCD_VALID_FROM = "scd_valid_from"
 SCD_VALID_TO = "scd_valid_to"
 SCD_CHANGE_TYPE = "scd_change_type"
+_KEY = "__ts_key"
 SCD_COLUMNS = [SCD_ID, SCD_UPDATED_AT, SCD_VALID_FROM, SCD_VALID_TO]
 
 
@@ -89,20 +90,36 @@ def _version_id(strategy: Strategy, stamp: Column, side: str = "") -> Column:
     return version_hash(*[F.col(f"{side}{k}") for k in keys], (stamp, T.TimestampNTZType()))
 
 
+def keyed(df: DataFrame, strategy: Strategy) -> tuple[DataFrame, Strategy]:
+    """``df`` and ``strategy`` with key expressions as columns named ``__ts_key...``; keys that are
+    columns stay as they are."""
+    names, columns, keys = {c.lower() for c in df.columns}, {}, []
+    for i, k in enumerate(as_key(strategy.key)):
+        if k.lower() not in names:
+            columns[f"{_KEY}{i}"] = F.expr(k)
+        keys.append(k if k.lower() in names else f"{_KEY}{i}")
+    return (df.withColumns(columns), replace(strategy, key=keys)) if columns else (df, strategy)
+
+
+def _without_key(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(_KEY)])
+
+
 def initial(source: DataFrame, strategy: Strategy, now: _dt.datetime | Column | None = None) -> DataFrame:
     """First run: every source row opens a version. A NULL key fails the plan."""
+    source, strategy = keyed(source, strategy)
     stamp = _stamp(strategy, _now(now))
-    keyed = F.lit(True)
+    has_key = F.lit(True)
     for k in as_key(strategy.key):
-        keyed &= F.col(f"`{k}`").isNotNull()
+        has_key &= F.col(f"`{k}`").isNotNull()
     no_key = F.raise_error(F.lit("a source row has a NULL key")).cast("string")
-    return source.select(
+    return _without_key(source.select(
         *[F.col(f"`{c}`") for c in source.columns],
-        F.when(keyed, _version_id(strategy, stamp)).otherwise(no_key).alias(SCD_ID),
+        F.when(has_key, _version_id(strategy, stamp)).otherwise(no_key).alias(SCD_ID),
         stamp.alias(SCD_UPDATED_AT),
         stamp.alias(SCD_VALID_FROM),
         F.lit(None).cast("timestamp_ntz").alias(SCD_VALID_TO),
-    )
+    ))
 
 
 def is_history(df: DataFrame) -> bool:
@@ -120,7 +137,7 @@ def changes(
     source: DataFrame,
     strategy: Strategy,
     now: _dt.datetime | Column | None = None,
-    hard_deletes: bool = False,
+    hard_deletes: bool | str = False,
 ) -> DataFrame:
     """The change set a run makes: ``scd_change_type`` plus source and version columns.
 
@@ -128,7 +145,9 @@ def changes(
     * ``update``: the open version of a changed key, to be closed at the new version's time
       (``scd_id`` is the open version's; valid from and to are the new time).
     * ``delete``: with ``hard_deletes``, an open version whose key is missing from the
-      source, closed at ``now`` with a NULL payload.
+      source, closed at ``now`` with a NULL payload. If ``hard_deletes`` names a column, only
+      where the source holds other rows with the version's value in it: a line that is missing
+      from its order is closed, but not the lines of an order that the source does not hold.
 
     The source must hold one row per key. One join (left, or full with hard deletes) of the
     source with the open versions; each joined row becomes zero to two change rows through an
@@ -137,6 +156,11 @@ def changes(
     if not is_history(history):
         raise SnapshotError("the target is not a history table")
     now_c = _now(now)
+    if isinstance(hard_deletes, str):
+        held = source.select(hard_deletes).where(F.col(hard_deletes).isNotNull()).distinct()
+        history = history.join(held, hard_deletes, "left_semi").select(history.columns)
+    history, _ = keyed(history, strategy)
+    source, strategy = keyed(source, strategy)
     keys = as_key(strategy.key)
     src_cols = source.columns
     hist_cols = payload_columns(history)
@@ -204,7 +228,7 @@ def changes(
         change_time.alias(SCD_VALID_FROM),
         F.when(is_ins, F.lit(None).cast("timestamp_ntz")).otherwise(change_time).alias(SCD_VALID_TO),
     ]
-    return exploded.select(*out)
+    return _without_key(exploded.select(*out))
 
 
 def _any_differs(columns: list[str]) -> Column:
@@ -267,9 +291,9 @@ def apply_to_open(
     """Split a run's effect on the open versions into ``(open, newly_closed)``.
 
     ``open``: open versions the run leaves open plus its new versions (those whose id is
-    not in ``version_ids``, the ids of the whole history). ``newly_closed``: open versions
-    the run closes, with their ``scd_valid_to`` set. Closed history is not read, apart from
-    its version ids, so a run costs the open versions plus the batch.
+    not in ``version_ids``). ``newly_closed``: open versions the run closes, with their
+    ``scd_valid_to`` set. An id can only repeat that of a version which began at the same time, so
+    of the whole history only such versions need to be in ``version_ids``.
     """
     columns = open_versions.columns
     closes = change_set.where(F.col(SCD_CHANGE_TYPE).isin("update", "delete")).select(

@@ -19,7 +19,7 @@ from tablesmith.operators import snapshot as scd
 from tablesmith.operators.incremental import distinct_by_key
 from tablesmith.plans.headers import current_headers
 from tablesmith.session import job_warehouse, read_table
-from tablesmith.warehouse import APPLIED_PROPERTY, Warehouse, encode_applied
+from tablesmith.warehouse import Warehouse
 
 ACCOUNT_KEY = "account_no"
 RUN = "run_no"
@@ -52,31 +52,28 @@ def build_history(
     strategy: scd.Strategy,
     hard_deletes: bool = False,
     upto: int | None = None,
-    reapply_last: bool = False,
+    reapply: bool = False,
     sources=None,
 ) -> DataFrame:
     """Apply every extract run in run order to the history ``name``; ``now`` = run_at.
 
     Each published run is recorded with the history, and a recorded run is skipped; a run
-    that was stopped before it was published is applied again. With ``reapply_last`` the
-    most recent recorded run is applied once more, as a restart that cannot tell whether its
-    last run finished would do; that adds and closes nothing.
+    that was stopped before it was published is applied again. With ``reapply`` every run is
+    applied, as by a restart that does not know which ones finished; a recorded run adds and
+    closes nothing.
     ``sources`` may map a run number to its source rows when a run's columns differ from
     the table's.
     """
     applied = wh.applied(name)
-    again = max(applied) if (reapply_last and applied) else None
     for run_no, run_at in runs(extracts):
         if upto is not None and run_no > upto:
             break
-        if run_no in applied and run_no != again:
+        if run_no in applied and not reapply:
             continue
         source = sources(run_no) if sources is not None else run_source(extracts, run_no)
         wh.snapshot(
-            name, source, strategy, now=run_at, hard_deletes=hard_deletes,
-            properties={APPLIED_PROPERTY: encode_applied(applied | {run_no})},
+            name, source, strategy, now=run_at, hard_deletes=hard_deletes, run_no=run_no,
         )
-        applied.add(run_no)
     return wh.read_history(name)
 
 

@@ -8,6 +8,7 @@ table by merging batch after batch, publish reports from it, and test and reconc
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tablesmith.operators import quality as q
 from tablesmith.operators.latest import latest_row
+from tablesmith.operators.schema import measured_lengths, text_lengths, with_text_lengths
 from tablesmith.session import job_warehouse, read_table
-from tablesmith.warehouse import APPLIED_PROPERTY, Warehouse, encode_applied
+from tablesmith.warehouse import APPLIED_PROPERTY, WIDENED_PROPERTY, Warehouse, encode_applied
 
 HEADER_KEY = "order_no"
 BATCH = "batch_no"
@@ -252,6 +254,48 @@ def orders_partitioned_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.drop("order_month")
 
 
+# The longest length that any batch declared; a run widens a column when it exceeds all earlier ones.
+TEXT_LENGTHS_SQL = """
+WITH declared AS (
+  SELECT column_name, batch_no, coalesce(greatest(16, max(strlen(value))), 64) AS n
+  FROM (SELECT batch_no, status, currency, warehouse, ship_to_name, changed_by FROM order_headers)
+       UNPIVOT INCLUDE NULLS (value FOR column_name IN (status, currency, warehouse, ship_to_name, changed_by))
+  GROUP BY column_name, batch_no
+),
+runs AS (
+  SELECT *, max(n) OVER (PARTITION BY column_name ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stored
+  FROM declared
+),
+longest AS (
+  SELECT column_name, max(strlen(value)) AS longest_value
+  FROM (SELECT * FROM order_headers QUALIFY batch_no = max(batch_no) OVER (PARTITION BY order_no))
+       UNPIVOT (value FOR column_name IN (status, currency, warehouse, ship_to_name, changed_by)) GROUP BY column_name
+)
+SELECT column_name, max(n) AS char_length, count(*) FILTER (n > stored) AS widened_runs, any_value(longest_value) AS longest_value
+FROM runs LEFT JOIN longest USING (column_name) GROUP BY column_name
+"""
+
+TEXT_COLUMNS = ["status", "currency", "warehouse", "ship_to_name", "changed_by"]
+
+
+def text_column_lengths(wh: Warehouse, name: str) -> DataFrame:
+    """Of each sized text column: its length, how many runs lengthened it, and its longest value in bytes."""
+    stored = wh.read(name)
+    lengths, widened = text_lengths(stored.schema), json.loads(wh.properties(name).get(WIDENED_PROPERTY, "{}"))
+    known = wh.spark.createDataFrame(
+        [(c, n, widened.get(c, 0)) for c, n in lengths.items()], "column_name string, char_length int, widened_runs int")
+    longest = stored.agg(*[F.max(F.octet_length(c)).alias(c) for c in lengths]).unpivot([], list(lengths), "column_name", "longest_value")
+    return known.join(longest, "column_name")
+
+
+def text_length_widening(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Header batches merged into a table with sized text columns, which grow when longer text comes."""
+    wh = job_warehouse(spark, "text_length_widening")
+    sized = lambda batch: with_text_lengths(batch, measured_lengths(batch, TEXT_COLUMNS))
+    apply_header_batches(wh, CURRENT_TABLE, _headers(spark, sf_dir), derive=sized)
+    return text_column_lengths(wh, CURRENT_TABLE)
+
+
 def string_affix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An account label per current order: 'ACC-' and the account number."""
     from tablesmith.functions import string_affix as affix

@@ -18,7 +18,7 @@ def sales_facts(lines: DataFrame, orders: DataFrame, history: DataFrame, sites:
     Lines without an order stay, their order columns NULL. Amounts are computed exactly in
     hundredths and rounded once, halves away from zero; a missing discount counts as none.
     """
-    hundredths = F.col("qty") * F.col("unit_price") * (F.lit(100) - F.coalesce("discount_pct", F.lit(0)))
+    hundredths = F.col("qty") * F.col("unit_price") * (F.lit(100) - F.coalesce("discount_pct", F.lit(0).cast("decimal(5,2)")))
     net = (F.round(hundredths, 0) / F.lit(100)).cast("decimal(23,2)")
     tiered = A.tier_as_of(orders, history, "status", "warehouse").drop("scd_id")
     names = sites.select(F.col("site").alias("warehouse"), "site_name")

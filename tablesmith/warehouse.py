@@ -45,6 +45,8 @@ REPLACES_PROPERTY = "tablesmith.replaces"
 APPENDING_PROPERTY = "tablesmith.appending"
 # Storage partition of history tables: "open" or "closed", and the number of the run that wrote it.
 HISTORY_PARTITION = "scd_partition"
+# How many runs have lengthened each sized text column.
+WIDENED_PROPERTY = "tablesmith.widened"
 # The last run whose partitions count. Setting it is what publishes a run.
 HISTORY_RUN_PROPERTY = "tablesmith.history_run"
 
@@ -453,9 +455,13 @@ class Warehouse:
         stored rows. A partitioned table is rewritten only in the partitions the batch
         touches. ``bucket_by`` buckets a table this run creates; a bucketed table keeps its
         buckets across rewrites, so each run's join on the key shuffles only the batch.
+
+        Text columns stored with a length (see :func:`tablesmith.operators.schema.with_text_lengths`)
+        keep it, and take the batch's if that is longer: the one it declares, or else one measured.
         """
         strategy = strategy or "merge"
         keys = inc.as_key(unique_key)
+        lengths = sch.text_lengths(df.schema)
         if unique_source and keys:
             df = inc.distinct_by_key(df, keys)
         if strategy not in STRATEGIES:
@@ -467,13 +473,24 @@ class Warehouse:
         self.recover(name)
         kind = self.kind(name)
         if kind != "table" or full_refresh:
-            return self._publish(name, df, partition_by=partition_by, properties=properties,
-                                 bucket_by=bucket_by)
+            return self._publish(name, sch.with_text_lengths(df, lengths), partition_by=partition_by,
+                                 properties=properties, bucket_by=bucket_by)
 
         stored = self.read(name)
         part_cols = self.partition_columns(name)
         target, source = sch.reconcile(stored, df, on_schema_change)
-        schema_changed = target.schema != stored.schema
+        schema_changed = [(f.name, f.dataType) for f in target.schema] != [(f.name, f.dataType) for f in stored.schema]
+        before = sch.text_lengths(stored.schema)
+        lengths = {**sch.measured_lengths(source, [c for c in before if c not in lengths]), **lengths} if before else lengths
+        longer = {c: n for c, n in lengths.items() if c in before and n > before[c]}
+        lengths = {**lengths, **before, **longer}
+        if longer:
+            schema_changed = True
+            runs = json.loads(self.properties(name).get(WIDENED_PROPERTY, "{}"))
+            runs.update({c: runs.get(c, 0) + 1 for c in longer})
+            properties = {**(properties or {}), WIDENED_PROPERTY: json.dumps(runs)}
+        elif before and WIDENED_PROPERTY in (kept := self.properties(name)):
+            properties = {**(properties or {}), WIDENED_PROPERTY: kept[WIDENED_PROPERTY]}
 
         if (strategy == "append" or (strategy in ("merge", "delete+insert") and not keys)) \
                 and not schema_changed:
@@ -494,7 +511,7 @@ class Warehouse:
         if part_cols and not schema_changed and strategy != "insert_overwrite":
             return self._rewrite_partitions(name, target, source, keys, part_cols, apply,
                                             properties)
-        return self._publish(name, apply(target), partition_by=part_cols or None,
+        return self._publish(name, sch.with_text_lengths(apply(target), lengths), partition_by=part_cols or None,
                              properties=properties, bucket_by=self.bucket_spec(name))
 
     def _rewrite_partitions(
@@ -579,11 +596,15 @@ class Warehouse:
         source: DataFrame,
         strategy: scd.Strategy,
         now: _dt.datetime,
-        hard_deletes: bool = False,
+        hard_deletes: bool | str = False,
         properties: dict[str, str] | None = None,
+        run_no: int | None = None,
     ) -> DataFrame:
         """Apply one run of ``source`` to the history table ``name``; returns the history.
 
+        A run with a number is recorded with the history. Applying a recorded run again, the latest
+        or an older one, changes nothing.
+
         The history is stored partitioned by ``scd_partition``: one partition holds the open
         versions, and each run that closes versions writes them to a partition of its own. A run
         reads the open partition (pruned scan) and the version ids, and writes only new open and
@@ -600,8 +621,14 @@ class Warehouse:
         kind = self.kind(name)
         if kind == "view":
             raise scd.SnapshotError(f"{name} is a view, not a history table")
+        if run_no is not None:
+            done = decode_applied(self.properties(name).get(APPLIED_PROPERTY)) if kind else set()
+            if run_no in done:
+                return self.read_history(name)
+            properties = {**(properties or {}), APPLIED_PROPERTY: encode_applied(done | {run_no})}
         # Copies of a row collapse; two different rows for one key fail the run.
-        source = inc.distinct_by_key(source, inc.as_key(strategy.key))
+        rows, by = scd.keyed(source, strategy)
+        source = inc.distinct_by_key(rows, inc.as_key(by.key)).select(source.columns)
         if kind is None:
             first = scd.initial(source, strategy, now).withColumn(
                 HISTORY_PARTITION, F.lit(_run_partition("open", 0)))
@@ -640,7 +667,10 @@ class Warehouse:
                 self._publish(name, whole.select(*payload, *scd.SCD_COLUMNS, HISTORY_PARTITION),
                               partition_by=[HISTORY_PARTITION], properties=properties)
                 return self.read_history(name)
-            still_open, closed = scd.apply_to_open(open_versions, change_set, history)
+            times = change_set.agg(*[f(scd.SCD_VALID_FROM).cast("string") for f in (F.min, F.max)]).first()
+            times = [F.lit(t).cast("timestamp_ntz") for t in times]
+            same_time = history.where(F.col(scd.SCD_VALID_FROM).between(*times))
+            still_open, closed = scd.apply_to_open(open_versions, change_set, same_time)
             self._publish_run(name, still_open, closed, run, properties)
             return self.read_history(name)
         finally:
