@@ -34,6 +34,14 @@ def as_key(key: str | Sequence[str] | None) -> list[str]:
     return list(key)
 
 
+def with_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """``df`` with a column for each key that is an expression, and the names of all key columns."""
+    known = {c.lower() for c in df.columns}
+    names = [k if k.lower() in known else f"__ts_key{i}" for i, k in enumerate(keys)]
+    computed = {n: F.expr(k) for n, k in zip(names, keys) if n != k}
+    return (df.withColumns(computed) if computed else df), names
+
+
 def as_predicates(predicates: str | Column | Sequence[str | Column] | None) -> list[Column]:
     """Each predicate is its own Column, so an ``OR`` inside one cannot escape the key match."""
     if predicates is None:
@@ -181,7 +189,8 @@ def delete_insert(
 ) -> DataFrame:
     """Delete target rows whose key occurs in ``source``, then insert every source row.
 
-    The key may repeat on both sides. Keys compare with ``=`` so NULL keys never delete.
+    The key may repeat on both sides, and may be an expression over columns that both sides have,
+    such as the month of a date. Keys compare with ``=`` so NULL keys never delete.
     With no key every source row is appended. The anti join needs only the batch's distinct
     keys, which broadcast when small.
     """
@@ -189,8 +198,9 @@ def delete_insert(
     cols = target.columns
     if not keys:
         return target.unionByName(source.select(*cols))
-    doomed = source.select(*keys).distinct()
-    survivors = target.join(doomed, keys, "left_anti")
+    target, names = with_keys(target, keys)
+    doomed = with_keys(source, keys)[0].select(*names).distinct()
+    survivors = target.join(doomed, names, "left_anti")
     return survivors.select(*cols).unionByName(source.select(*cols))
 
 

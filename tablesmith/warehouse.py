@@ -534,9 +534,9 @@ class Warehouse:
         """
         hit = source.select(*part_cols)
         if keys:
-            hit = hit.unionByName(
-                target.join(source.select(*keys).distinct(), keys, "left_semi").select(*part_cols)
-            )
+            stored, names = inc.with_keys(target, keys)
+            changed = inc.with_keys(source, keys)[0].select(*names).distinct()
+            hit = hit.unionByName(stored.join(changed, names, "left_semi").select(*part_cols))
         touched = [tuple(r) for r in hit.distinct().collect()]
         if not touched:
             self._set_properties(name, properties, None)

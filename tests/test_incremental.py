@@ -111,3 +111,11 @@ def test_merge_keeps_column_order_and_types(target, source):
     out = inc.merge(target, source.select("batch", "amt", "name", "id"), "id")
     assert out.schema == target.schema
     assert out.where(F.col("id") == 2).first()["name"] == "B"
+
+
+@pytest.mark.parametrize("parts", [None, ["year"]])
+def test_delete_insert_by_an_expression(spark, wh, parts):
+    rows = lambda *r: spark.createDataFrame(r, "day string, v int, year int")
+    wh.table("t", rows(("2024-01-05", 1, 2024), ("2024-01-09", 2, 2024), ("2023-12-01", 3, 2023), (None, 4, 2023)), partition_by=parts)
+    got = wh.incremental("t", rows(("2024-01-31", 9, 2024)), unique_key="substring(day, 1, 7)", strategy="delete+insert")
+    assert sorted(r.v for r in got.collect()) == [3, 4, 9]

@@ -126,3 +126,20 @@ def test_retype_keeps_position(spark):
     out = sch.retype(df, "account_no", "string")
     assert out.columns == ["a", "account_no", "c"]
     assert out.first()["account_no"] == "500000000001"
+
+
+def test_sized_text_keeps_and_widens_its_length(spark, wh):
+    from tablesmith.operators.schema import text_lengths, with_text_lengths
+
+    rows = lambda *r: spark.createDataFrame(r, "id int, name string, note string")
+    wh.incremental("t", with_text_lengths(rows((1, "a", "b")), {"name": 4}), unique_key="id")
+    lengths = lambda: text_lengths(wh.read("t").schema)
+    assert lengths() == {"name": 4}
+    wh.incremental("t", rows((2, "b", "x" * 50)), unique_key="id")  # measured: 16 bytes at least
+    assert lengths() == {"name": 16}
+    wh.incremental("t", rows((1, "é" * 20, None)), unique_key="id", strategy="delete+insert")
+    assert lengths() == {"name": 40}
+    got = wh.incremental("t", with_text_lengths(rows((3, None, None)), {"name": 5}), strategy="append")
+    assert lengths() == {"name": 40}
+    assert sorted((r.id, r.name) for r in got.collect()) == [(1, "é" * 20), (2, "b"), (3, None)]
+    assert wh.properties("t")["tablesmith.widened"] == '{"name": 2}'

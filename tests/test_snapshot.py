@@ -176,3 +176,12 @@ def test_failed_run_leaves_whole_history(spark, wh):
     with pytest.raises(Exception, match="NULL key"):
         wh.snapshot("h", bad, CHECK, now=now)
     assert versions(wh.read_history("h")) == before
+
+
+def test_recorded_runs_change_nothing_when_applied_again(spark, wh):
+    run = lambda no, tier: wh.snapshot("h", spark.createDataFrame([(1, tier, None)], SCHEMA), CHECK, now=dt.datetime(2024, no, 1), run_no=no)
+    for no, tier in ((1, "a"), (2, "b"), (3, "c")):
+        run(no, tier)
+    before = sorted(map(tuple, wh.read_history("h").collect()), key=repr)
+    for no, tier in ((3, "c"), (1, "a"), (2, "b")):
+        assert sorted(map(tuple, run(no, tier).collect()), key=repr) == before
