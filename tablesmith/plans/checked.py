@@ -14,10 +14,10 @@ from tablesmith.warehouse import Warehouse, decode_applied, encode_applied
 
 #: Tests of a row: the condition under which it fails, and whether that is an error or only a warning.
 ROW_TESTS = {
-    "accepted_status": (~F.coalesce(F.col("status").isin(ACCEPTED_STATUS), F.lit(False)), True),
-    "account_exists": (F.col("account_no").isNotNull() & F.col("__ts_known").isNull(), False),
-    "not_null_account_no": (F.col("account_no").isNull(), True),
-    "not_null_order_total": (F.col("order_total").isNull(), True),
+    "accepted_status": (f"NOT coalesce(status IN ({', '.join(map(repr, ACCEPTED_STATUS))}), false)", True),
+    "account_exists": ("account_no IS NOT NULL AND __ts_known IS NULL", False),
+    "not_null_account_no": ("account_no IS NULL", True),
+    "not_null_order_total": ("order_total IS NULL", True),
 }
 #: Percent of a batch's rows that may have errors.
 MOST_ERRORS = 5
@@ -39,7 +39,7 @@ def publish_checked(
         if b in applied or (upto is not None and b > upto):
             continue
         batch = inc.distinct_by_key(header_batch(headers, b), HEADER_KEY)
-        names = F.array_compact(F.array(*[F.when(fails, F.lit(n)) for n, (fails, _) in ROW_TESTS.items()]))
+        names = F.array_compact(F.array(*[F.when(F.expr(fails), F.lit(n)) for n, (fails, _) in ROW_TESTS.items()]))
         errors = [n for n, (_, is_error) in ROW_TESTS.items() if is_error]
         tested = batch.join(known, "account_no", "left").select(
             *batch.columns, F.when(F.size(names) > 0, F.array_join(names, ",")).alias("failed_tests"),
