@@ -5,7 +5,8 @@ Records are gzip members of their own. A page whose payload another page holds b
 and digest of the full payload stay known.
 
 The reader checks each member and record. Where a check fails it looks for the next gzip member
-or version line that holds up, goes on from there, and reports the bytes in between as a gap.
+or version line that holds up, goes on from there, and reports the bytes in between as a gap. It
+does so within members too, so a bad record doesn't take the others of its member with it.
 """
 
 from __future__ import annotations
@@ -81,18 +82,33 @@ def write_pages(
     write_binary(joined.mapInPandas(pack, "record binary"), "record", path, maxRecordsPerFile=str(records_per_file))
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
-    """The content of the gzip member at ``at`` and where it ends, or None if it is damaged."""
-    unpack = zlib.decompressobj(31)
-    try:
-        content = unpack.decompress(memoryview(data)[at:])
-    except zlib.error:
-        return None
-    return (content, len(data) - len(unpack.unused_data)) if unpack.eof else None
+#: Compressed bytes that are unpacked at a time.
+_CHUNK = 1 << 14
+
 
+def _member(data: bytes, at: int) -> tuple[bytes, int, bool]:
+    """What the gzip member at ``at`` holds, where reading it ended, and whether it is whole.
 
-def _parse(data: bytes, at: int) -> tuple[dict, int] | None:
-    """The record at ``at`` and where it ends, or None if a check fails."""
+    A damaged member gives what comes before the damage. Only a chunk at a time is unpacked, since
+    whatever follows the member in it is copied.
+    """
+    unpack, pieces, view = zlib.decompressobj(31), [], memoryview(data)
+    while at < len(data) and not unpack.eof:
+        chunk, before = view[at : at + _CHUNK], unpack.copy()
+        try:
+            pieces.append(unpack.decompress(chunk))
+        except zlib.error:
+            for i in range(len(chunk)):  # up to the very byte that can't be read
+                try:
+                    pieces.append(before.decompress(chunk[i : i + 1]))
+                except zlib.error:
+                    return b"".join(pieces), at + i, False
+        at += len(chunk)
+    return b"".join(pieces), at - len(unpack.unused_data), unpack.eof
+
+
+def _parse(data: bytes, at: int) -> tuple[dict, int, bool] | None:
+    """The record at ``at``, where it ends and whether a digest proves its payload; None if a check fails."""
     head_end = data.find(b"\r\n\r\n", at)
     if not data.startswith(b"WARC/1.", at) or head_end < 0:
         return None
@@ -106,47 +122,74 @@ def _parse(data: bytes, at: int) -> tuple[dict, int] | None:
         return None
     http, _, payload = data[start:end].partition(b"\r\n\r\n")
     size = re.search(rb"(?im)^content-length:\s*(\d+)", http)
-    kind, digest = head.get("warc-type"), head.get("warc-payload-digest")
+    kind, digest, proven = head.get("warc-type"), head.get("warc-payload-digest"), False
     if digest and digest.lower().startswith("sha1:"):  # optional, and of any algorithm
         digest = digest[5:]
         sha1 = hashlib.sha1(payload)
-        if kind == "response" and digest.upper() not in (base64.b32encode(sha1.digest()).decode(), sha1.hexdigest().upper()):
+        proven = digest.upper() in (base64.b32encode(sha1.digest()).decode(), sha1.hexdigest().upper())
+        if kind == "response" and not proven:
             return None
     return {
         "kind": kind, "record_id": head.get("warc-record-id"), "uri": head.get("warc-target-uri"),
         "payload_bytes": int(size[1]) if size else len(payload), "payload_digest": digest,
         "refers_to": head.get("warc-refers-to"), "payload": payload if kind == "response" else None,
-    }, end + 4
+    }, end + 4, proven
 
 
+def _records(content: bytes, whole: bool) -> tuple[list[dict], int]:
+    """The records in a member's content that pass their checks, and the number of bytes in none of them.
+
+    After a bad record the search goes on at the next version line. In a member that is not ``whole``,
+    only records whose payload a digest proves are trusted.
+    """
+    found, at, lost = [], 0, 0
+    while at < len(content):
+        record = _parse(content, at)
+        if record and (whole or record[2]):
+            found.append(record[0])
+            at = record[1]
+        else:
+            version = content.find(b"WARC/1.", at + 1)
+            start, at = at, version if version > 0 else len(content)
+            lost += at - start
+    return found, lost
+
+
+_MEMBER = re.compile(rb"\x1f\x8b\x08")
 _NEXT = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """Every record of an archive that passes its checks, and the gaps between them, in order."""
+    """Every record of an archive that passes its checks, and the gaps between them, in order.
+
+    A damaged gzip member counts as a gap, also if some of its records could be saved; these come before
+    the gap. Where a whole member holds bad records beside good ones, a gap with the member's place
+    follows its records, and ``payload_bytes`` says how many unpacked bytes were left out.
+    """
     at = gap = 0
     while at < len(data):
-        found, end = [], at
-        if data.startswith(b"\x1f\x8b\x08", at):
-            if member := _member(data, at):
-                content, inner = member[0], 0
-                while inner < len(content) and (record := _parse(content, inner)):
-                    found.append(record[0])
-                    inner = record[1]
-                end = member[1] if inner == len(content) else at
+        found, lost, stop, sound = [], 0, at, False
+        if _MEMBER.match(data, at):
+            content, stop, whole = _member(data, at)
+            found, lost = _records(content, whole)
+            sound = whole and (bool(found) or not content)
         elif record := _parse(data, at):
-            found, end = [record[0]], record[1]
-        if end == at:  # damaged: its records, if any, are not trusted
-            step = _NEXT.search(data, at + 1)
-            at = step.start() if step else len(data)
-            continue
-        if gap < at:
+            found, stop, sound = [record[0]], record[1], True
+        if gap < at and (found or sound):
             yield {"kind": GAP, "offset": gap, "length": at - gap}
+            gap = at
         for record in found:
-            yield record | {"offset": at, "length": end - at}
-        while data.startswith(b"\0", end):
-            end += 1
-        at = gap = end
+            yield record | {"offset": at, "length": stop - at}
+        if sound:
+            if lost:
+                yield {"kind": GAP, "offset": at, "length": stop - at, "payload_bytes": lost}
+            while data.startswith(b"\0", stop):
+                stop += 1
+            at = gap = stop
+        else:
+            # Version lines within a member whose records are saved would give them again.
+            step = (_MEMBER if found else _NEXT).search(data, at + 1)
+            at = step.start() if step else len(data)
     if gap < len(data):
         yield {"kind": GAP, "offset": gap, "length": len(data) - gap}
 
