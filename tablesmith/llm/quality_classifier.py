@@ -103,7 +103,8 @@ def train(
 
     At most ``sample`` rated documents are used, chosen by a hash of their ids, so that the
     fit's memory and time don't grow with the corpus. Ratings without a grade or a document are
-    left out. With fewer than two grades rated there is nothing to learn, and an error says so.
+    left out. With fewer than two grades rated there is nothing to learn: the model then gives every
+    text an even chance of reaching each grade.
     """
     chosen = ratings.where("grade is not null").orderBy(F.xxhash64("id"), "grade").limit(sample)
     rows = docs.select(F.col(f"`{id}`").alias("id"), text_or_empty(text).alias("text")).join(F.broadcast(chosen), "id")
@@ -113,9 +114,9 @@ def train(
             yield pd.DataFrame({"id": b["id"], "grade": b["grade"], "words": [features(t, bits) for t in b["text"]]})
 
     rated = rows.mapInPandas(run, "id long, grade int, words array<int>").toPandas().sort_values(["id", "grade"])
-    if rated["grade"].nunique() < 2:
-        raise ValueError("documents of at least two grades are needed to fit a classifier")
     grades = rated["grade"].to_numpy(np.int64)
+    if len(np.unique(grades)) < 2:
+        return OrdinalModel(np.zeros(1 << bits, np.float32), np.zeros(max(int(grades.max(initial=0)), 1)))
     return fit([*rated["words"]], grades, int(grades.max()) + 1, bits)
 
 
