@@ -157,7 +157,9 @@ def judge(
         "host-rules",
     )
     distrusted = host_failure_rates(measured).where(F.col("failure_rate") > distrust_above)
-    joined = measured.join(distrusted.select("host", F.lit(True).alias("distrusted")), "host", "left")
+    # Written first, the hosts have a known size: Spark sends them to all tasks if they are few.
+    distrusted = staged(distrusted.select("host", F.lit(True).alias("distrusted")), "distrusted-hosts")
+    joined = measured.join(distrusted, "host", "left")
     kept = ~F.col("base_failed") & ~(F.col("strict_failed") & F.coalesce("distrusted", F.lit(False)))
     return joined.select(
         *carry, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm.common import text_or_empty
+from tablesmith.llm.common import staged, text_or_empty
 from tablesmith.session import read_table
 
 #: Largest mean whose distribution is inverted at once. The copies for a higher rate are the sum
@@ -49,7 +49,8 @@ def mix(
     is NULL form a source of their own, which only counts where no weights are given. Rows that
     repeat an id and its text get the same number of copies each.
     """
-    rates = repetition_rates(docs, weights, source, text)
+    # Written first, the rates have a known size: Spark sends them to all tasks if the sources are few.
+    rates = staged(repetition_rates(docs, weights, source, text), "repetition-rates")
     rows = docs.select(F.struct("*").alias("doc"), F.col(f"`{source}`").alias("source"), F.col(f"`{id}`").alias("id"))
     rows = rows.join(rates, rows["source"].eqNullSafe(rates["source"])).select("doc", "id", "rate")
 
