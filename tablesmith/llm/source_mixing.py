@@ -19,6 +19,8 @@ from tablesmith.session import read_table
 #: Largest mean whose distribution is inverted at once. The copies for a higher rate are the sum
 #: over several draws, whose means add up to it.
 STEP = 8.0
+#: Draws for a document made together. Where the rate asks for more, they are spread over tasks.
+DRAWS = 1024
 
 
 def repetition_rates(docs: DataFrame, weights: dict[str, float] | None, source: str = "source", text: str = "text") -> DataFrame:
@@ -55,7 +57,14 @@ def mix(
     rows = rows.join(rates, rows["source"].eqNullSafe(rates["source"])).select("doc", "id", "rate")
 
     # One draw for each full STEP of the rate, and one for the rest.
-    draws = F.sequence(F.lit(0), F.floor(F.col("rate") / STEP).cast("int"))
+    last = F.floor(F.col("rate") / STEP).cast("int")
+    rows = rows.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(DRAWS))))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if (rates.agg(F.max("rate")).first()[0] or 0) >= STEP * DRAWS:
+        # Only the few texts of very small sources are sent elsewhere before they are copied.
+        often = F.col("rate") >= STEP * DRAWS
+        rows = rows.where(~often).union(rows.where(often).repartition(parts, "id", "first"))
+    draws = F.sequence("first", F.least(F.col("first") + DRAWS - 1, last))
 
     def drawn(total, i):
         mean = F.least(F.lit(STEP), F.col("rate") - i * STEP)
@@ -73,9 +82,8 @@ def mix(
         return total + below
 
     copies = rows.withColumn("copies", F.aggregate(draws, F.lit(0), drawn)).where("copies > 0")
-    copies = copies.select("doc", "id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    place = F.xxhash64(F.lit(seed + 1), "id", "copy")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = copies.select("doc", "id", "first", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    place = F.xxhash64(F.lit(seed + 1), "id", "first", "copy")
     return copies.withColumn("place", place).repartition(parts, "place").sortWithinPartitions("place").select("doc.*")
 
 

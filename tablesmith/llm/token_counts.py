@@ -1,6 +1,7 @@
 """Token counts of documents, kept in a cache so that no text is encoded twice.
 
-The cache holds one row per tokenizer and text, both named by their SHA-256. A run joins its
+The cache holds one row per tokenizer and text, both named by their SHA-256. Texts that the tokenizer
+normalises to the same string share a row. A run joins its
 texts with it, encodes only the distinct ones that are missing, appends their counts and reads
 all counts back. Any later run over the same or overlapping documents encodes only what is new.
 """
@@ -44,7 +45,15 @@ def count_tokens(docs: DataFrame, model: bytes, cache: str, id: str = "doc_id",
     """
     spark, tokenizer = docs.sparkSession, hashlib.sha256(model).hexdigest()
     rows = docs.select(F.col(f"`{id}`").alias("id"), text_or_empty(text).alias("text"))
-    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+
+    @F.pandas_udf("binary")
+    def digest(texts: pd.Series) -> pd.Series:
+        import sentencepiece
+
+        normalize = sentencepiece.SentencePieceProcessor(model_proto=model).normalize
+        return texts.map(lambda t: hashlib.sha256(normalize(t).encode()).digest())
+
+    rows = rows.withColumn("digest", digest("text"))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import sentencepiece

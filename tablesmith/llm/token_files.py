@@ -107,9 +107,12 @@ def _encoder(tokenizer: str, dtype: str) -> WordEncoder:
 
 def write_tokens(
     docs: DataFrame, path: str, tokenizer: str, end_id: int, id: str = "doc_id", text: str = "text", dtype: str = "<u2",
+    ordered: bool = True,
 ) -> None:
     """Writes the ids of all texts, each followed by ``end_id``, in ascending order of ``id``.
 
+    With ``ordered`` false they keep the order that ``docs`` has, as a shuffled corpus should.
+
     ``tokenizer`` is the JSON text of a tokenizer and ``dtype`` an unsigned little-endian type
     that holds its ids; a larger id fails the write, and so does an ``end_id`` that fills the
     type's last byte. NULL text is empty. Rows without an id come first, as id 0. Rows that
@@ -134,9 +137,10 @@ def write_tokens(
             order += 1
 
     rows = docs.select(F.coalesce(F.col(f"`{id}`"), F.lit(0)).cast("long").alias("id"), text_or_empty(text).alias("text"))
-    n = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = rows.repartitionByRange(int(n), "id").sortWithinPartitions("id")
-    parts = ordered.mapInPandas(run, "kind string, place long, value binary").sortWithinPartitions("kind", "place")
+    if ordered:
+        n = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        rows = rows.repartitionByRange(int(n), "id").sortWithinPartitions("id")
+    parts = rows.mapInPandas(run, "kind string, place long, value binary").sortWithinPartitions("kind", "place")
     write_binary(parts.select("kind", "value"), "value", path)
 
 
@@ -192,14 +196,14 @@ def read_tokens(spark: SparkSession, path: str, dtype: str = "<u2") -> DataFrame
     return files.repartition(parts).mapInPandas(run, "id long, start long, n_tokens long, ids_crc32 long")
 
 
-def written_and_read(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", end_id: int = 1) -> DataFrame:
-    """``docs`` as token files in a new folder, and their index read back from there.
+def written_and_read(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", end_id: int = 1, ordered: bool = True) -> DataFrame:
+    """``docs`` as token files in a new folder, by id or as ``docs`` has them, and their index read back from there.
 
     ``tokenizer`` is a file in the folder that TOKENIZER_DIR names.
     """
     spark = docs.sparkSession
     path = new_folder(spark, "token-files")
-    write_tokens(docs, path, (Path(os.environ["TOKENIZER_DIR"]) / tokenizer).read_text(encoding="utf-8"), end_id)
+    write_tokens(docs, path, (Path(os.environ["TOKENIZER_DIR"]) / tokenizer).read_text(encoding="utf-8"), end_id, ordered=ordered)
     return read_tokens(spark, path).withColumnRenamed("id", "doc_id")
 
 
