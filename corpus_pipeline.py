@@ -34,8 +34,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The mixture as token files, and the place of each document in them."""
-    return written_and_read(docs)
+    """The mixture as token files in its shuffled order, and the place of each document in them."""
+    return written_and_read(docs, ordered=False)
 
 
 STAGES = [
