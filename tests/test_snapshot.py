@@ -57,6 +57,20 @@ def test_check_strategy(spark, wh):
     ])
 
 
+def test_a_run_computes_its_changes_once(spark, wh):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(tier):
+        computed.add(1)
+        return tier
+
+    for now, rows in RUNS:
+        source = spark.createDataFrame(rows, SCHEMA).withColumn("tier", counted("tier"))
+        wh.snapshot("h", source, CHECK, now=now)
+    assert computed.value == sum(len(rows) for _, rows in RUNS)
+
+
 def test_check_strategy_with_hard_deletes(spark, wh):
     got = [v for v in versions(history(spark, wh, CHECK, hard_deletes=True)) if v[0] == 3]
     assert got == [(3, "iron", d(1, 10), d(2, 10)), (3, "iron", d(3, 10), None)]
