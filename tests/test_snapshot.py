@@ -71,6 +71,14 @@ def test_a_run_computes_its_changes_once(spark, wh):
     assert computed.value == sum(len(rows) for _, rows in RUNS)
 
 
+def test_a_run_broadcasts_no_versions(spark):
+    source = spark.range(9).selectExpr("int(id) AS id", "'tin' AS tier", "timestamp_ntz'2024-02-01' AS updated_at")
+    stored = scd.initial(source.withColumn("updated_at", F.lit(d(1, 1)).cast("timestamp_ntz")), STAMP)
+    change_set = scd.changes(stored, source, STAMP, d(2, 10))
+    for rows in (change_set, *scd.apply_to_open(stored, change_set, stored)):
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_check_strategy_with_hard_deletes(spark, wh):
     got = [v for v in versions(history(spark, wh, CHECK, hard_deletes=True)) if v[0] == 3]
     assert got == [(3, "iron", d(1, 10), d(2, 10)), (3, "iron", d(3, 10), None)]
