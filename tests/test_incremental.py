@@ -119,3 +119,24 @@ def test_delete_insert_by_an_expression(spark, wh, parts):
     wh.table("t", rows(("2024-01-05", 1, 2024), ("2024-01-09", 2, 2024), ("2023-12-01", 3, 2023), (None, 4, 2023)), partition_by=parts)
     got = wh.incremental("t", rows(("2024-01-31", 9, 2024)), unique_key="substring(day, 1, 7)", strategy="delete+insert")
     assert sorted(r.v for r in got.collect()) == [3, 4, 9]
+
+
+@pytest.mark.parametrize("key", ["id", ["id", "batch"], "id % 2"])
+def test_loads_applied_together_equal_one_after_another(spark, target, source, key):
+    more = spark.createDataFrame([T1, T1, (3, "x", 5, 2), (None, "m", 1, 2)], SCHEMA)
+    loads = source.withColumn("load", F.lit(1)).union(more.withColumn("load", F.lit(2)))
+    expected = inc.delete_insert(inc.delete_insert(target, source, key), more, key)
+    assert rows(inc.delete_insert_loads(target, loads, key, "load")) == rows(expected)
+
+
+@pytest.mark.parametrize("parts", [None, ["batch"]])
+def test_deferred_batches_count_at_once_and_before_any_other_change(spark, wh, target, source, parts):
+    wh.table("t", target, partition_by=parts)
+    got = wh.incremental("t", source, unique_key="id", strategy="delete+insert", defer=True, properties={"tablesmith.applied": "2"})
+    assert rows(got.select(target.columns)) == rows(inc.delete_insert(target, source, "id"))
+    new = spark.createDataFrame([(4, "E", 5, 3), (9, "F", 6, 1)], SCHEMA)
+    expected = rows(inc.merge(inc.delete_insert(target, source, "id"), new, "id"))
+    assert wh.applied("t") == {2}
+    assert rows(wh.incremental("t", new, unique_key="id").select(target.columns)) == expected
+    assert rows(wh.append("t", spark.createDataFrame([], wh.read("t").schema)).select(target.columns)) == expected
+    assert [t.name for t in spark.catalog.listTables(wh.database)] == ["t"]

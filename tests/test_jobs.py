@@ -84,3 +84,34 @@ def test_batch_by_batch_job_matches_reference_sql(spark, small_dir, job, sql):
 
 def test_history_on_dirty_tables(spark, odd_dir):
     _check(spark, odd_dir, A.account_history_hard_deletes, A.CHECK_HARD_DELETES_HISTORY_SQL)
+
+
+def test_catching_up_on_line_batches_rewrites_the_table_once(spark, wh):
+    """Each batch replaces one order's lines; stops between and within the steps lose nothing."""
+    rows = [(b, o, n) for b in range(1, 7) for o in (1, b) for n in range(b % 3 + 1)]
+    lines = spark.createDataFrame(rows, "batch_no int, order_no long, line_no int")
+    expected = sorted(r for r in rows if r[0] == max(b for b, o, _ in rows if o == r[1]))
+    steps, stops = [], ["load_written", "load_published", "staged", "target_moved", "swapped"]
+
+    def hook(step, name):
+        steps.append(step)
+        if len(steps) > 3 and step in stops:
+            stops.remove(step)
+            raise InterruptedError(step)
+
+    wh.hook = hook
+    while True:
+        try:
+            L.apply_line_batches(wh, "t", lines)
+            break
+        except InterruptedError:
+            seen = wh.applied("t")
+            upto = [r for r in rows if r[0] in seen]
+            assert sorted(map(tuple, wh.read("t").collect())) == sorted(
+                r for r in upto if r[0] == max(b for b, o, _ in upto if o == r[1]))
+    assert not stops and sorted(map(tuple, spark.table(wh.qualified("t")).collect())) == expected
+    assert wh.applied("t") == set(range(1, 7))
+    clean = []
+    wh.hook = lambda step, name: clean.append(step)
+    L.apply_line_batches(wh, "u", lines)
+    assert clean.count("staged") == 2 and clean.count("load_published") == 5
