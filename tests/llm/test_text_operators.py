@@ -167,6 +167,24 @@ def test_trusted_contexts_reveal_unknown_identifiers(spark):
     assert [(r.doc_id, r.other[0].value) for r in found] == [(8, "XK-4471-22")]
 
 
+def test_common_words_before_identifiers_are_given_up(spark, monkeypatch):
+    rows, staged = {}, personal_data.staged
+
+    def counted(df, name):
+        result = staged(df, name)
+        rows[name] = rows.get(name, 0) + result.count()
+        return result
+
+    monkeypatch.setattr(personal_data, "staged", counted)
+    # Made-up addresses and words.
+    texts = [f"some of the thing{i} is here" for i in range(3000)] + [f"some of the user{i}@mail.example" for i in range(4)]
+    texts += [f"please write to user{i}@mail.example today" for i in range(8)] + ["please write to hanna today"]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = personal_data.find_personal_data(df, {"doc_id": F.col("doc_id")}).where("size(other) > 0").collect()
+    assert [(texts[r.doc_id], r.other[0].value) for r in found] == [(texts[-1], "hanna")]
+    assert rows["pattern-values"] < 10
+
+
 def test_labels_reveal_values_of_any_form(spark):
     names = ["Schmidt", "Ito", "Okoro", "Silva"]
     texts = [f"{n} Email: {n.lower()}@mail.example\nPhone +1 988 555 240{i}" for i, n in enumerate(names)]
