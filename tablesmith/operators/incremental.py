@@ -21,6 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: How to join two sides that both grow with the data. Tables are stored compactly: what Spark takes for small
+#: enough to broadcast can be many times as large in the driver's memory.
+GROWING_JOIN = "merge"
 _MATCHED = "__ts_matched"
 _TID = "__ts_target_row"
 
@@ -192,7 +195,7 @@ def delete_insert(
     The key may repeat on both sides, and may be an expression over columns that both sides have,
     such as the month of a date. Keys compare with ``=`` so NULL keys never delete.
     With no key every source row is appended. The anti join needs only the batch's distinct
-    keys, which broadcast when small.
+    keys.
     """
     keys = as_key(key)
     cols = target.columns
@@ -200,7 +203,7 @@ def delete_insert(
         return target.unionByName(source.select(*cols))
     target, names = with_keys(target, keys)
     doomed = with_keys(source, keys)[0].select(*names).distinct()
-    survivors = target.join(doomed, names, "left_anti")
+    survivors = target.join(doomed.hint(GROWING_JOIN), names, "left_anti")
     return survivors.select(*cols).unionByName(source.select(*cols))
 
 
@@ -214,7 +217,7 @@ def delete_insert_loads(target: DataFrame, loads: DataFrame, key: str | Sequence
     rows, names = with_keys(rows, as_key(key))
     # Rows with a NULL key are never deleted: as if all came with one load.
     rows = rows.withColumn(_TID, F.when(_present(names), F.col(load)).otherwise(F.lit(0)))
-    last = rows.groupBy(*names).agg(F.max(_TID).alias(_TID)).alias("last")
+    last = rows.groupBy(*names).agg(F.max(_TID).alias(_TID)).hint(GROWING_JOIN).alias("last")
     same = F.col(f"rows.{_TID}") == F.col(f"last.{_TID}")
     for n in names:
         same = same & F.col(f"rows.{_q(n)}").eqNullSafe(F.col(f"last.{_q(n)}"))

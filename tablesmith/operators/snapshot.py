@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesmith.functions import run_timestamp, version_hash
-from tablesmith.operators.incremental import as_key
+from tablesmith.operators.incremental import GROWING_JOIN, as_key
 from tablesmith.operators.schema import cast_columns, widen_plan
 
 SCD_ID = "scd_id"
@@ -40,9 +40,6 @@ SCD_VALID_FROM = "scd_valid_from"
 SCD_VALID_TO = "scd_valid_to"
 SCD_CHANGE_TYPE = "scd_change_type"
 _KEY = "__ts_key"
-# Versions are stored compactly: what Spark takes for small enough to broadcast can be many times as large
-# in the driver's memory, several times in each run.
-_JOIN = "merge"
 SCD_COLUMNS = [SCD_ID, SCD_UPDATED_AT, SCD_VALID_FROM, SCD_VALID_TO]
 
 
@@ -181,7 +178,7 @@ def changes(
     for k in keys:
         c = F.col(f"`{k}`") == F.col(f"__ts_o_{k}")
         cond = c if cond is None else cond & c
-    joined = src.join(open_v.hint(_JOIN), cond, "full" if hard_deletes else "left")
+    joined = src.join(open_v.hint(GROWING_JOIN), cond, "full" if hard_deletes else "left")
 
     in_source = F.col("__ts_in_source").isNotNull()
     has_open = F.col("__ts_v_id").isNotNull()
@@ -301,13 +298,13 @@ def apply_to_open(
     columns = open_versions.columns
     closes = change_set.where(F.col(SCD_CHANGE_TYPE).isin("update", "delete")).select(
         F.col(SCD_ID).alias("__ts_close_id"), F.col(SCD_VALID_TO).alias("__ts_close_to"))
-    j = open_versions.join(closes.hint(_JOIN), open_versions[SCD_ID] == closes["__ts_close_id"], "left")
+    j = open_versions.join(closes.hint(GROWING_JOIN), open_versions[SCD_ID] == closes["__ts_close_id"], "left")
     kept = j.where(F.col("__ts_close_id").isNull()).select(*columns)
     closed = j.where(F.col("__ts_close_id").isNotNull()).withColumn(
         SCD_VALID_TO, F.col("__ts_close_to")).select(*columns)
     inserts = (
         change_set.where(F.col(SCD_CHANGE_TYPE) == "insert").drop(SCD_CHANGE_TYPE)
-        .join(version_ids.select(SCD_ID).hint(_JOIN), SCD_ID, "left_anti")
+        .join(version_ids.select(SCD_ID).hint(GROWING_JOIN), SCD_ID, "left_anti")
         .select(*[F.col(f"`{c}`") for c in columns])
     )
     return kept.unionByName(inserts), closed
