@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.operators.incremental import as_key
+from tablesmith.operators.incremental import GROWING_JOIN, as_key
 
 
 def latest_row(df: DataFrame, key: str | Sequence[str], order_by: str) -> DataFrame:
@@ -42,4 +42,4 @@ def latest_rows(df: DataFrame, key: str | Sequence[str], order_by: str) -> DataF
     """
     keys = as_key(key)
     top = df.groupBy(*keys).agg(F.max(order_by).alias(order_by))
-    return df.join(top, [*keys, order_by], "left_semi").select(*df.columns)
+    return df.join(top.hint(GROWING_JOIN), [*keys, order_by], "left_semi").select(*df.columns)

@@ -50,6 +50,15 @@ def test_no_python_or_cartesian_steps(spark, small_dir, job):
     assert not any(p in text for p in SLOW_PATHS)
 
 
+@pytest.mark.parametrize("step", [
+    lambda lines: L.current_lines(lines),
+    lambda lines: inc.delete_insert(lines, L.line_batch(lines, 3), L.LINE_KEY),
+    lambda lines: inc.delete_insert_loads(lines, lines.withColumn("load", F.lit(1)), "order_no", "load"),
+])
+def test_keys_of_lines_are_not_gathered_in_one_place(spark, small_dir, step):
+    assert "Broadcast" not in plan(step(read_table(spark, small_dir, "order_lines")))
+
+
 def test_as_of_lookup_is_an_equi_join(spark, small_dir):
     orders = H.current_headers(read_table(spark, small_dir, "order_headers"))
     history = read_table(spark, small_dir, "account_extracts").select(
