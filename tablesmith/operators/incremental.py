@@ -213,15 +213,33 @@ def delete_insert_loads(target: DataFrame, loads: DataFrame, key: str | Sequence
     Column ``load`` numbers the loads from 1. A row stays if no later load holds its key, so one join
     on key and load does for all of them, and a key that is in every load is spread over several tasks.
     """
+    rows, last, same = _last_loads(target, loads, key, load)
+    return rows.join(last, same, "left_semi").select(*target.columns)
+
+
+def merge_loads(target: DataFrame, loads: DataFrame, key: str | Sequence[str], load: str) -> DataFrame:
+    """What :func:`merge` leaves after applying each load of ``loads`` in turn, updating all columns.
+
+    Column ``load`` numbers the loads from 1, and a load holds each key once. Where the target has a
+    key several times, each of these rows is updated, so the last image is there as often.
+    """
+    rows, last, same = _last_loads(target, loads, key, load)
+    copies = F.when(F.col(f"rows.{_TID}") == 0, 1).otherwise(F.greatest("last.__ts_stored", F.lit(1)))
+    repeated = F.explode(F.array_repeat(F.lit(1), copies.cast("int")))
+    return rows.join(last, same).select(*[F.col(f"rows.{_q(c)}") for c in target.columns], repeated).select(*target.columns)
+
+
+def _last_loads(target: DataFrame, loads: DataFrame, key: str | Sequence[str], load: str) -> tuple[DataFrame, DataFrame, Column]:
+    """All rows, the last load of each key with the number of its target rows, and what joins the two."""
     rows = target.withColumn(load, F.lit(0)).unionByName(loads.select(*target.columns, load))
     rows, names = with_keys(rows, as_key(key))
-    # Rows with a NULL key are never deleted: as if all came with one load.
+    # Rows with a NULL key are never replaced: as if all came with one load.
     rows = rows.withColumn(_TID, F.when(_present(names), F.col(load)).otherwise(F.lit(0)))
-    last = rows.groupBy(*names).agg(F.max(_TID).alias(_TID)).hint(GROWING_JOIN).alias("last")
+    last = rows.groupBy(*names).agg(F.max(_TID).alias(_TID), F.count_if(F.col(load) == 0).alias("__ts_stored"))
     same = F.col(f"rows.{_TID}") == F.col(f"last.{_TID}")
     for n in names:
         same = same & F.col(f"rows.{_q(n)}").eqNullSafe(F.col(f"last.{_q(n)}"))
-    return rows.alias("rows").join(last, same, "left_semi").select(*target.columns)
+    return rows.alias("rows"), last.hint(GROWING_JOIN).alias("last"), same
 
 
 def insert_overwrite(

@@ -82,15 +82,13 @@ def apply_header_batches(
     is rejected before anything is written. Each published merge records its batch number
     with the table (a table property written in the same swap), so a restarted job skips
     what was published and a stopped run leaves the previous table. The table is bucketed
-    on order_no (unless partitioned), so each merge shuffles only the batch.
+    on order_no (unless partitioned), so a merge shuffles only the batch. With several batches to
+    catch up on, each is written once, and the rows they replace are removed in one rewrite at the end.
     ``derive`` adds stored-only columns, such as a partition column, to each batch.
     """
     applied = wh.applied(name)
-    for b in batch_numbers(headers):
-        if upto is not None and b > upto:
-            break
-        if b in applied:
-            continue
+    missing = [b for b in batch_numbers(headers) if b not in applied and (upto is None or b <= upto)]
+    for b in missing:
         batch = header_batch(headers, b)
         if derive is not None:
             batch = derive(batch)
@@ -99,9 +97,10 @@ def apply_header_batches(
             partition_by=partition_by,
             bucket_by=None if partition_by else (key_buckets(wh.spark), [HEADER_KEY]),
             properties={APPLIED_PROPERTY: encode_applied(applied | {b})},
+            defer=len(missing) > 1 and derive is None,
         )
         applied.add(b)
-    return wh.read(name)
+    return wh.carry_out_loads(name)
 
 
 def rebuild_current_headers(wh: Warehouse, name: str, headers: DataFrame) -> DataFrame:

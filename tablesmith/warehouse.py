@@ -137,7 +137,8 @@ class Warehouse:
             pending = self._pending(name)
             if pending:
                 loads = self.spark.table(self.qualified(name + PENDING_SUFFIX)).where(F.col(LOAD_PARTITION) <= pending["loads"])
-                return inc.delete_insert_loads(df, loads, pending["key"], LOAD_PARTITION)
+                apply = inc.merge_loads if pending.get("strategy") == "merge" else inc.delete_insert_loads
+                return apply(df, loads, pending["key"], LOAD_PARTITION)
             return df
         run = self._history_run(name)
         part = F.col(HISTORY_PARTITION)
@@ -477,8 +478,9 @@ class Warehouse:
         Text columns stored with a length (see :func:`tablesmith.operators.schema.with_text_lengths`)
         keep it, and take the batch's if that is longer: the one it declares, or else one measured.
 
-        With ``defer``, a ``delete+insert`` writes only the batch. :meth:`read` leaves out the rows it
-        deletes, and :meth:`carry_out_loads` removes those of all deferred batches in one rewrite, so
+        With ``defer``, a ``delete+insert`` writes only the batch, and so does a ``merge`` of a
+        ``unique_source`` that updates all columns without predicates. :meth:`read` leaves out the rows it
+        replaces, and :meth:`carry_out_loads` removes those of all deferred batches in one rewrite, so
         a row of batches to catch up on does not rewrite the table for each. Any other change carries
         them out first.
         """
@@ -495,10 +497,11 @@ class Warehouse:
             raise ValueError("update_columns applies to merge only")
         self.recover(name)
         kind = self.kind(name)
-        defer = defer and strategy == "delete+insert" and bool(keys)
+        whole_rows = strategy == "merge" and unique_source and update_columns is None and predicates is None
+        defer = defer and bool(keys) and (strategy == "delete+insert" or whole_rows)
         if kind == "table" and not full_refresh:
             pending = self._pending(name)
-            if pending and not (defer and pending["key"] == keys):
+            if pending and not (defer and pending["key"] == keys and pending.get("strategy", "delete+insert") == strategy):
                 self.carry_out_loads(name)
         if kind != "table" or full_refresh:
             return self._publish(name, sch.with_text_lengths(df, lengths), partition_by=partition_by,
@@ -527,7 +530,7 @@ class Warehouse:
             return self._append(name, source, by_position=False)
 
         if defer and not schema_changed:
-            return self._defer_load(name, source.select(*stored.columns), keys, properties)
+            return self._defer_load(name, source.select(*stored.columns), keys, strategy, properties)
 
         def apply(t: DataFrame) -> DataFrame:
             if strategy == "merge":
@@ -545,7 +548,9 @@ class Warehouse:
         return self._publish(name, sch.with_text_lengths(apply(target), lengths), partition_by=part_cols or None,
                              properties=properties, bucket_by=self.bucket_spec(name))
 
-    def _defer_load(self, name: str, rows: DataFrame, keys: list[str], properties: dict[str, str] | None) -> DataFrame:
+    def _defer_load(
+        self, name: str, rows: DataFrame, keys: list[str], strategy: str, properties: dict[str, str] | None
+    ) -> DataFrame:
         """Writes a batch beside the table; one property change then makes it count."""
         loads, number = name + PENDING_SUFFIX, (self._pending(name) or {"loads": 0})["loads"] + 1
         rows = rows.withColumn(LOAD_PARTITION, F.lit(number))
@@ -558,13 +563,13 @@ class Warehouse:
                 rows.write.insertInto(f"{self.database}.{loads}", overwrite=True)
             self.refresh(loads)
         self._step("load_written", name)
-        pending = json.dumps({"loads": number, "key": keys})
+        pending = json.dumps({"loads": number, "key": keys, "strategy": strategy})
         self._set_properties(name, {**(properties or {}), PENDING_PROPERTY: pending}, None)
         self._step("load_published", name)
         return self.read(name)
 
     def carry_out_loads(self, name: str) -> DataFrame:
-        """Rewrites the table once without the rows that deferred batches delete, and with theirs."""
+        """Rewrites the table once without the rows that deferred batches replace, and with theirs."""
         if self.kind(name) != "table" or not self._pending(name):
             return self.read(name)
         kept = {k: v for k, v in self.properties(name).items() if k.startswith("tablesmith.") and k != PENDING_PROPERTY}

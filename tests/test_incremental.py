@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesmith.operators import incremental as inc
+from tablesmith.plans import headers as H
 
 SCHEMA = "id int, name string, amt int, batch int"
 T1, T2, T3, TN = (1, "a", 10, 1), (2, "b", 20, 1), (3, "c", 30, 2), (None, "n", 40, 2)
@@ -129,6 +130,27 @@ def test_loads_applied_together_equal_one_after_another(spark, target, source, k
     assert rows(inc.delete_insert_loads(target, loads, key, "load")) == rows(expected)
 
 
+@pytest.mark.parametrize("key", ["id", ["id", "batch"]])
+def test_merges_applied_together_equal_one_after_another(spark, target, source, key):
+    target = target.union(target)  # each copy of a row is updated
+    source = inc.distinct_by_key(source.dropDuplicates(["id"]), key)
+    more = spark.createDataFrame([T1, (3, "x", 5, 2), (None, "m", 1, 2), (8, "n", None, 2)], SCHEMA)
+    loads = source.withColumn("load", F.lit(1)).union(more.withColumn("load", F.lit(2)))
+    expected = inc.merge(inc.merge(target, source, key), more, key)
+    assert rows(inc.merge_loads(target, loads, key, "load")) == rows(expected)
+
+
+def test_merges_to_catch_up_on_rewrite_the_table_once(spark, wh):
+    steps = []
+    wh.hook = lambda step, name: steps.append(step)
+    images = [(order, batch, f"{order}/{batch}") for batch in range(1, 7) for order in range(batch, 12, 2)]
+    headers = spark.createDataFrame(images, "order_no long, batch_no int, status string")
+    got = H.apply_header_batches(wh, "t", headers, upto=5)
+    assert steps.count("staged") == 2  # the first batch makes the table
+    assert rows(got) == rows(H.current_headers(headers.where("batch_no <= 5")))
+    assert wh.applied("t") == set(range(1, 6))
+
+
 @pytest.mark.parametrize("parts", [None, ["batch"]])
 def test_deferred_batches_count_at_once_and_before_any_other_change(spark, wh, target, source, parts):
     wh.table("t", target, partition_by=parts)
