@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.operators import quality as q
 from tablesmith.operators import snapshot as scd
-from tablesmith.operators.incremental import distinct_by_key
+from tablesmith.operators.incremental import GROWING_JOIN, distinct_by_key
 from tablesmith.plans.headers import current_headers
 from tablesmith.session import job_warehouse, read_table
 from tablesmith.warehouse import Warehouse
@@ -125,7 +125,7 @@ def tier_as_of(orders: DataFrame, history: DataFrame, *carry: str) -> DataFrame:
         & (F.col("__ts_h_from") <= t)
         & (F.col("__ts_h_to").isNull() | (t < F.col("__ts_h_to")))
     )
-    return o.join(h, cond, "left").select(*o.columns, "tier", scd.SCD_ID)
+    return o.join(h.hint(GROWING_JOIN), cond, "left").select(*o.columns, "tier", scd.SCD_ID)
 
 
 def overlapping_pairs(history: DataFrame) -> DataFrame:
