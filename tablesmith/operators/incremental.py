@@ -154,9 +154,8 @@ def merge(
     stay. With no key nothing matches and the result is an append. Predicates may refer to
     the sides as ``target`` and ``source`` and are ANDed into the match.
 
-    Plan: one left join from the target (the batch side can be broadcast when it is small)
-    plus one anti join of the batch against the target's match columns, then a union. The
-    target is scanned twice but its exchange on the key is shared.
+    Plan: one left join from the target plus one anti join of the batch against the target's
+    match columns, then a union. The target is scanned twice but its exchange on the key is shared.
     """
     keys = as_key(key)
     cols = target.columns
@@ -171,7 +170,7 @@ def merge(
         raise ValueError(f"update columns not in the target: {sorted(unknown)}")
     cond = _match_condition(keys, preds)
     src = source.select(*cols).withColumn(_MATCHED, F.lit(True))
-    joined = target.alias("target").join(src.alias("source"), cond, "left")
+    joined = target.alias("target").join(src.hint(GROWING_JOIN).alias("source"), cond, "left")
     kept = joined.selectExpr(*[
         (f"CASE WHEN source.{_MATCHED} IS NOT NULL THEN source.{_q(c)} ELSE target.{_q(c)} END"
          if c.lower() in updates else f"target.{_q(c)}") + f" AS {_q(c)}"
@@ -179,7 +178,7 @@ def merge(
     ])
     inserted = (
         source.select(*cols).alias("source")
-        .join(target.alias("target"), cond, "left_anti")
+        .join(target.hint(GROWING_JOIN).alias("target"), cond, "left_anti")
         .select(*cols)
     )
     return kept.unionByName(inserted)

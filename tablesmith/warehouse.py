@@ -601,7 +601,7 @@ class Warehouse:
         if keys:
             stored, names = inc.with_keys(target, keys)
             changed = inc.with_keys(source, keys)[0].select(*names).distinct()
-            hit = hit.unionByName(stored.join(changed, names, "left_semi").select(*part_cols))
+            hit = hit.unionByName(stored.join(changed.hint(inc.GROWING_JOIN), names, "left_semi").select(*part_cols))
         touched = [tuple(r) for r in hit.distinct().collect()]
         if not touched:
             self._set_properties(name, properties, None)

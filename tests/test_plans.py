@@ -59,6 +59,13 @@ def test_keys_of_lines_are_not_gathered_in_one_place(spark, small_dir, step):
     assert "Broadcast" not in plan(step(read_table(spark, small_dir, "order_lines")))
 
 
+def test_merges_and_tier_lookups_broadcast_nothing(spark):
+    orders = spark.createDataFrame([(1, 7, None)], "order_no long, account_no long, order_date date")
+    history = spark.createDataFrame([], "account_no long, tier string, scd_id string, scd_valid_from timestamp_ntz, scd_valid_to timestamp_ntz")
+    for joined in (A.tier_as_of(orders, history), inc.merge(orders, orders, "order_no", check=False)):
+        assert "Broadcast" not in plan(joined) and "SortMergeJoin" in plan(joined)
+
+
 def test_as_of_lookup_is_an_equi_join(spark, small_dir):
     orders = H.current_headers(read_table(spark, small_dir, "order_headers"))
     history = read_table(spark, small_dir, "account_extracts").select(
